@@ -113,18 +113,23 @@ def size_bucket_batches(df: DataFrame, budget_seconds: float, power_of_two: bool
         F.count(F.lit(1)).alias("utterances"), F.max("duration").alias("max_duration")
     )
     raw = F.greatest(F.lit(1), F.floor(F.lit(float(budget_seconds)) / F.col("max_duration")).cast("long"))
-    size = F.shiftleft(F.lit(1).cast("long"), F.floor(F.log2(raw)).cast("int")) if power_of_two else raw
+    if power_of_two:
+        guess = F.pow(F.lit(2.0), F.floor(F.log2(raw))).cast("long")
+        # correct a floating-point log2 that lands one off at an exact power of two
+        size = F.when(guess * 2 <= raw, guess * 2).when(guess > raw, guess / 2).otherwise(guess).cast("long")
+    else:
+        size = raw
     return per.select("bucket", "utterances", "max_duration", size.cast("int").alias("batch_size"))
 
 
-def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False) -> DataFrame:
+def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False, key: str = "utt_id") -> DataFrame:
     """Cut each bucket into batches of its size in a seeded order, then number the batches.
 
-    Expects ``utt_id``, ``bucket`` and ``batch_size``; rows with a null bucket are left out.
-    A hot bucket is split over many tasks by the dense ranking, not gathered in one.
+    Expects a unique ``key``, ``bucket`` and ``batch_size``; rows with a null bucket are
+    left out. A hot bucket is split over many tasks by the dense ranking, not gathered in one.
     """
-    rows = df.filter(F.col("bucket").isNotNull()).withColumn("_h", seeded_hash(seed, "member", "utt_id"))
-    ranked = dense_ordinals(rows, ["_h", "utt_id"], within=["bucket"], name="_rank")
+    rows = df.filter(F.col("bucket").isNotNull()).withColumn("_h", seeded_hash(seed, "member", key))
+    ranked = dense_ordinals(rows, ["_h", key], within=["bucket"], name="_rank")
     ranked = ranked.withColumn("_k", F.floor(F.col("_rank") / F.col("batch_size")).cast("long"))
     if drop_last:
         full = ranked.groupBy("bucket", "_k").agg(F.count(F.lit(1)).alias("_n"), F.first("batch_size").alias("_b"))
@@ -132,7 +137,8 @@ def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False) -> Da
         ranked = ranked.join(full, ["bucket", "_k"], "left_semi")
     batches = ranked.select("bucket", "_k").distinct().withColumn("_bh", seeded_hash(seed, "batch", "bucket", "_k"))
     numbered = dense_ordinals(batches, ["_bh", "bucket", "_k"], name="batch_id").select("bucket", "_k", "batch_id")
-    return ranked.join(numbered, ["bucket", "_k"]).select("utt_id", "bucket", "batch_id", "batch_size")
+    extra = [c for c in df.columns if c not in (key, "bucket", "batch_size")]
+    return ranked.join(numbered, ["bucket", "_k"]).select(key, "bucket", "batch_id", "batch_size", *extra)
 
 
 def fixed_batches(df: DataFrame, batch_size: int = 32, shuffle: bool = False, seed: int = 42) -> DataFrame:
@@ -178,7 +184,7 @@ def sorted_batch_plan(df: DataFrame, batch_size: int = 32) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("size"),
         F.min_by("utt_id", "_pos").alias("first_utt_id"),
         F.max_by("utt_id", "_pos").alias("last_utt_id"),
-        (F.sum(e4("duration")) / 10000.0).alias("audio_seconds"),
+        F.sum("duration").alias("audio_seconds"),
         F.max("duration").alias("max_duration"),
     )
     return per.withColumn("padded_seconds", F.col("size") * F.col("max_duration"))
@@ -189,7 +195,7 @@ def bucket_padding(df: DataFrame, edges: list[float], batch_sizes: list[int]) ->
     b = assign_buckets(df, edges, batch_sizes).filter(F.col("bucket").isNotNull())
     per = b.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("utterances"),
-        (F.sum(e4("duration")) / 10000.0).alias("audio_seconds"),
+        F.sum("duration").alias("audio_seconds"),
         F.max("duration").alias("max_duration"),
     )
     edge_arr = F.array(*[F.lit(float(e)) for e in edges])
