@@ -26,8 +26,7 @@ def word_edit_distance(ref_words: Column, hyp_words: Column) -> Column:
 
 def with_scores(df, ref: str = "text", hyp: str = "pred_text", keep_words: bool = False):
     """Add the per-row counts and rates (wer and cer are null for an empty reference)."""
-    cols = score_columns(ref, hyp)
-    out = df.withColumn("_rw", cols["_rw"]).withColumn("_hw", cols["_hw"])
+    out = df.withColumn("_rw", words(ref)).withColumn("_hw", words(hyp))
     out = out.withColumns(
         {
             "ref_words": F.size("_rw").cast("int"),
