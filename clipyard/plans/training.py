@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import batching, filtering, mixing
 from clipyard.plans.sql_parts import DISTINCT_UTTERANCES as DU
+from clipyard.plans.ingest import INGEST_MANIFESTS_SQL
 from clipyard.plans.sql_parts import e4
 from clipyard.sources.manifest import parse_manifest_lines
 from clipyard.sources.mix import read_sources
@@ -194,6 +195,13 @@ def concat_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("origin", "utt_id", "source", "split", "audio_filepath", "duration", "text", "lang")
 
 
+CONCAT_CORPORA_SQL = f"""
+SELECT 'landed' AS origin, utt_id, source, split, audio_filepath, duration, text, lang FROM utterances
+UNION ALL
+SELECT 'lines', NULL, NULL, NULL, audio_filepath, duration, text, lang FROM ({INGEST_MANIFESTS_SQL}) WHERE corrupt_line IS NULL
+"""
+
+
 def build_training_plan(
     spark: SparkSession,
     tables_dir: str,
