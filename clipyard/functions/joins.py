@@ -17,3 +17,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin rows over at least the cluster's default parallelism before CPU-heavy
+    per-row work (edit distances, alignment, tokenising), when the scan produced fewer
+    partitions than that. Large inputs already arrive in many partitions and pass through.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -10,28 +10,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.alignment import DELETION, MATCH, SUBSTITUTION, align_words
-from clipyard.functions.joins import broadcast_if_small
+from clipyard.functions.joins import broadcast_if_small, spread_for_cpu
 from clipyard.functions.scoring import with_scores
 from clipyard.functions.text import words
 
 
-def utterance_error_rates(df: DataFrame, ref: str = "text", hyp: str = "pred_text") -> DataFrame:
-    """Add ref_words, word_errors, wer, ref_chars, char_errors and cer to every row."""
-    return with_scores(df, ref, hyp)
+def utterance_error_rates(df: DataFrame, ref: str = "text", hyp: str = "pred_text", chars: bool = True) -> DataFrame:
+    """Add ref_words, word_errors, wer (and ref_chars, char_errors, cer) to every row."""
+    return with_scores(df, ref, hyp, chars=chars)
 
 
 def _rate(num: str, den: str):
     return F.try_divide(F.col(num).cast("double"), F.col(den))
 
 
-def _sums():
-    return [
+def _sums(chars: bool = True):
+    out = [
         F.count(F.lit(1)).alias("utterances"),
         F.sum("ref_words").cast("long").alias("ref_words"),
         F.sum("word_errors").cast("long").alias("word_errors"),
-        F.sum("ref_chars").cast("long").alias("ref_chars"),
-        F.sum("char_errors").cast("long").alias("char_errors"),
     ]
+    if chars:
+        out += [F.sum("ref_chars").cast("long").alias("ref_chars"), F.sum("char_errors").cast("long").alias("char_errors")]
+    return out
 
 
 def error_rates(scored: DataFrame, by: list[str], total_by: list[str] | None = None) -> DataFrame:
@@ -40,15 +41,15 @@ def error_rates(scored: DataFrame, by: list[str], total_by: list[str] | None = N
     Totals come from grouping sets, so the scored rows are read once. Total rows carry
     null in the columns of ``by`` that are not in ``total_by`` and ``is_total`` true.
     """
+    chars = "char_errors" in scored.columns
     if total_by is None:
-        out = scored.groupBy(*by).agg(*_sums())
+        out = scored.groupBy(*by).agg(*_sums(chars))
     else:
         extra = [c for c in by if c not in total_by]
-        out = scored.groupingSets([by, total_by], *by).agg(
-            *_sums(), F.grouping(extra[0]).alias("_g")
-        )
+        out = scored.groupingSets([by, total_by], *by).agg(*_sums(chars), F.grouping(extra[0]).alias("_g"))
         out = out.withColumn("is_total", F.col("_g") == 1).drop("_g")
-    return out.withColumn("wer", _rate("word_errors", "ref_words")).withColumn("cer", _rate("char_errors", "ref_chars"))
+    out = out.withColumn("wer", _rate("word_errors", "ref_words"))
+    return out.withColumn("cer", _rate("char_errors", "ref_chars")) if chars else out
 
 
 def select_checkpoints(rates: DataFrame, k: int = 5) -> DataFrame:
@@ -90,7 +91,7 @@ def worst_utterances(scored: DataFrame, k: int = 20, by=("eval_set", "checkpoint
         F.col("duration").asc_nulls_first(),
         F.col("lang").asc_nulls_first(),
     )
-    ranked = scored.filter(F.col("wer").isNotNull()).withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = scored.filter(F.col("ref_words") > 0).withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k)
 
 
@@ -108,7 +109,7 @@ def prediction_gaps(expected: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def with_alignment(df: DataFrame, ref: str = "text", hyp: str = "pred_text") -> DataFrame:
     """Add ``_rw`` (reference words) and ``_al`` (substitutions, deletions, insertions, ref_status)."""
-    return df.withColumn("_rw", words(ref)).withColumn("_al", align_words(F.col("_rw"), words(hyp)))
+    return spread_for_cpu(df).withColumn("_rw", words(ref)).withColumn("_al", align_words(F.col("_rw"), words(hyp)))
 
 
 def error_breakdown(df: DataFrame, by=("eval_set", "checkpoint")) -> DataFrame:

@@ -208,3 +208,37 @@ def read_tarred_corpus(spark: SparkSession, tables_dir: str, num_shards: int = 2
         os.path.join(target, "sharded_manifests", f"manifest__OP_0..{last}_CL_.json"),
         os.path.join(target, f"audio__OP_0..{last}_CL_.tar"),
     )
+
+
+def transcribe_with(spark: SparkSession, tables_dir: str, make_model, batch_size: int = 32) -> DataFrame:
+    """Every manifest row with audio, transcribed by ``make_model()`` (loaded once per task)."""
+    from clipyard.operators.inference import transcribe
+
+    rows = _utterance_audio(spark, tables_dir, "duration", "text", "lang").filter("has_audio")
+    return transcribe(rows.select("utt_id", "audio_filepath", "duration", "text", "lang", "audio"), make_model, batch_size)
+
+
+def evaluate_checkpoints_with(spark: SparkSession, tables_dir: str, checkpoints: dict, batch_size: int = 32,
+                              output_dir: str | None = None) -> DataFrame:
+    """Transcribe the rows with audio under each checkpoint, write the predictions, score WER per checkpoint.
+
+    ``checkpoints`` maps a checkpoint step to its ``make_model`` factory. Predictions are
+    written as one JSON Lines file set per run (manifest fields plus ``pred_text``).
+    """
+    from clipyard.operators import scoring
+
+    out = output_dir or new_run_dir(spark, "evaluate_checkpoints")
+    preds = None
+    for step, make_model in sorted(checkpoints.items()):
+        part = transcribe_with(spark, tables_dir, make_model, batch_size).withColumn("checkpoint", F.lit(int(step)).cast("long"))
+        preds = part if preds is None else preds.unionByName(part)
+    preds.select("checkpoint", "utt_id", "audio_filepath", "duration", "text", "lang", "pred_text").write.mode(
+        "errorifexists"
+    ).option("ignoreNullFields", "false").partitionBy("checkpoint").json(f"{out}/predictions")
+    stored = spark.read.schema(
+        "utt_id long, audio_filepath string, duration double, text string, lang string, pred_text string, checkpoint long"
+    ).json(f"{out}/predictions")
+    scored = scoring.utterance_error_rates(stored)
+    return scoring.error_rates(scored, ["checkpoint"]).select(
+        "checkpoint", "utterances", "ref_words", "word_errors", "wer", "ref_chars", "char_errors", "cer"
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators import batching, scoring
-from clipyard.plans.sql_parts import edit_distance, words
+from clipyard.functions.text import words
+from clipyard.plans.sql_parts import edit_distance
+from clipyard.plans.sql_parts import words as sql_words
 from clipyard.tables import bucket_plan, landed_utterances, read_table
 
 PRIMARY_EVAL_SET = "kathan_hi_valid"
@@ -27,7 +29,7 @@ _SCORED_SQL = f"""(SELECT *, CAST(len(R) AS INTEGER) AS ref_words, CAST({edit_di
      CAST(len(RC) AS INTEGER) AS ref_chars, CAST({edit_distance('RC', 'HC')} AS INTEGER) AS char_errors
    FROM (SELECT *, list_transform(range(1, length(array_to_string(R, ' ')) + 1), lambda k: substring(array_to_string(R, ' '), k, 1)) AS RC,
                    list_transform(range(1, length(array_to_string(H, ' ')) + 1), lambda k: substring(array_to_string(H, ' '), k, 1)) AS HC
-         FROM (SELECT *, {words('text')} AS R, {words('pred_text')} AS H FROM predictions)))"""
+         FROM (SELECT *, {sql_words('text')} AS R, {sql_words('pred_text')} AS H FROM predictions)))"""
 
 UTTERANCE_ERROR_RATES_SQL = f"""
 SELECT utt_id, checkpoint, eval_set, ref_words, word_errors, CASE WHEN ref_words > 0 THEN word_errors / ref_words END AS wer,
@@ -57,7 +59,7 @@ SELECT eval_set, checkpoint, NULL AS lang, true AS is_total, {_GROUP_SUMS} FROM
 
 
 def _checkpoint_rates(spark, tables_dir, eval_set=None):
-    scored = _scored(spark, tables_dir)
+    scored = _word_scored(spark, tables_dir)
     if eval_set is not None:
         scored = scored.filter(F.col("eval_set") == eval_set)
     return scoring.error_rates(scored, ["eval_set", "checkpoint"])
@@ -94,9 +96,13 @@ FROM w
 """
 
 
+def _word_scored(spark, tables_dir):
+    return scoring.utterance_error_rates(read_table(spark, tables_dir, "predictions"), chars=False)
+
+
 def wer_by_duration_bucket(spark: SparkSession, tables_dir: str, plan: str = "overflow_17") -> DataFrame:
     edges, sizes = batching.plan_arrays(bucket_plan(spark, tables_dir, plan))
-    scored = batching.assign_buckets(_scored(spark, tables_dir), edges, sizes)
+    scored = batching.assign_buckets(_word_scored(spark, tables_dir), edges, sizes)
     out = scoring.error_rates(scored, ["eval_set", "checkpoint", "bucket"])
     return out.select("eval_set", "checkpoint", "bucket", "utterances", "ref_words", "word_errors", "wer")
 
@@ -116,7 +122,7 @@ SELECT eval_set, checkpoint, bucket, {_RATE_SUMS} FROM b GROUP BY ALL
 def speaker_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WER per speaker and checkpoint; speakers come from the landed utterances."""
     speakers = landed_utterances(spark, tables_dir, "speaker_id")
-    scored = _scored(spark, tables_dir).join(speakers, "utt_id", "left")
+    scored = _word_scored(spark, tables_dir).join(speakers, "utt_id", "left")
     out = scoring.error_rates(scored, ["eval_set", "checkpoint", "speaker_id"])
     return out.select("eval_set", "checkpoint", "speaker_id", "utterances", "ref_words", "word_errors", "wer")
 
@@ -128,7 +134,8 @@ SELECT eval_set, checkpoint, speaker_id, {_RATE_SUMS} FROM s LEFT JOIN sp USING
 
 
 def worst_utterances(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    scored = scoring.utterance_error_rates(read_table(spark, tables_dir, "predictions").distinct())
+    rows = read_table(spark, tables_dir, "predictions").distinct().filter(F.size(words("text")) > 0)
+    scored = scoring.utterance_error_rates(rows, chars=False)
     return scoring.worst_utterances(scored, k).select(
         "eval_set", "checkpoint", "rank", "utt_id", "wer", "word_errors", "ref_words", "text", "pred_text"
     )
@@ -137,7 +144,7 @@ def worst_utterances(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 WORST_UTTERANCES_SQL = f"""
 WITH s AS (SELECT * FROM (SELECT *, CASE WHEN ref_words > 0 THEN word_errors / ref_words END AS wer
            FROM (SELECT *, CAST(len(R) AS INTEGER) AS ref_words, CAST({edit_distance('R', 'H')} AS INTEGER) AS word_errors
-                 FROM (SELECT *, {words('text')} AS R, {words('pred_text')} AS H FROM (SELECT DISTINCT * FROM predictions))))
+                 FROM (SELECT *, {sql_words('text')} AS R, {sql_words('pred_text')} AS H FROM (SELECT DISTINCT * FROM predictions))))
            WHERE wer IS NOT NULL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY eval_set, checkpoint ORDER BY wer DESC, word_errors DESC, utt_id,
         pred_text ASC NULLS FIRST, text ASC NULLS FIRST, audio_filepath, duration ASC NULLS FIRST, lang ASC NULLS FIRST) AS INTEGER) AS rank FROM s)
@@ -153,14 +160,14 @@ FAILED_PREDICTIONS_SQL = f"""
 WITH p AS (SELECT * FROM predictions),
 d AS (SELECT eval_set, checkpoint, count(*) AS n FROM (SELECT DISTINCT * FROM p) GROUP BY ALL)
 SELECT eval_set, checkpoint, count(*) AS rows, count(*) FILTER (WHERE pred_text IS NULL) AS null_pred,
-  count(*) FILTER (WHERE pred_text IS NOT NULL AND len({words('pred_text')}) = 0) AS empty_pred,
-  count(*) FILTER (WHERE len({words('text')}) = 0) AS empty_ref, count(*) - any_value(d.n) AS repeated_rows
+  count(*) FILTER (WHERE pred_text IS NOT NULL AND len({sql_words('pred_text')}) = 0) AS empty_pred,
+  count(*) FILTER (WHERE len({sql_words('text')}) = 0) AS empty_ref, count(*) - any_value(d.n) AS repeated_rows
 FROM p JOIN d USING (eval_set, checkpoint) GROUP BY ALL
 """
 
 
 def wer_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.rate_histogram(_scored(spark, tables_dir), "wer", 10)
+    return scoring.rate_histogram(_word_scored(spark, tables_dir), "wer", 10)
 
 
 WER_HISTOGRAM_SQL = f"""

@@ -229,3 +229,15 @@ def build_training_plan(
     return batches.join(ranks, "batch_id").select(
         "draw_id", "source", "utt_id", "pass", "duration", "bucket", "batch_size", "batch_id", "rank", "step", "worker"
     )
+
+
+def duration_bucket_report(spark: SparkSession, tables_dir: str, num_buckets: int = 20,
+                           min_duration: float = 0.1, max_duration: float = 20.0) -> DataFrame:
+    """Which duration buckets should this corpus use, and how much audio falls in each?
+
+    Estimates equal-audio bucket edges from the corpus itself (at most num_buckets - 1
+    numbers reach the driver), then profiles each bucket with an overflow bucket on top.
+    """
+    rows = filtering.filter_duration(landed_utterances(spark, tables_dir, "duration"), min_duration, max_duration)
+    edges = [r["edge_seconds"] for r in batching.estimate_duration_bins(rows, num_buckets).orderBy("edge_index").collect()]
+    return batching.bucket_padding(rows, edges, [None] * (len(edges) + 1))
