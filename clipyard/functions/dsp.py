@@ -53,6 +53,9 @@ def mel_filterbank(n_mels: int, n_fft: int, sample_rate: int, fmin: float = 0.0,
     rising = (bins[None, :] - lower) / np.maximum(centre - lower, 1e-10)
     falling = (upper - bins[None, :]) / np.maximum(upper - centre, 1e-10)
     fb = np.maximum(0.0, np.minimum(rising, falling))
+    # a filter narrower than the bin spacing would be empty; give it its nearest bin
+    for k in np.flatnonzero(fb.sum(axis=1) == 0):
+        fb[k, int(np.argmin(np.abs(bins - centre[k, 0])))] = 1.0
     return fb.T.astype(np.float64)
 
 
