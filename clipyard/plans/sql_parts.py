@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference SQL of the jobs."""
+"""Fragments for the DuckDB oracle SQL of the jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs paired with the reference SQL that states their result."""
+"""Jobs paired with the oracle SQL that states their result."""
 
 from clipyard.plans import audio_jobs, corpus_reports, evaluation, ingest, tokenizers, training
 from clipyard.streaming import jobs as streams

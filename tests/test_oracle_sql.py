@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on two table sets."""
+"""Every job with oracle SQL returns exactly what the SQL states, on two table sets."""
 
 import os
 
@@ -10,7 +10,7 @@ from tests.compare import diff, duck, duck_rows, same, spark_rows
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_oracle_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
