@@ -141,18 +141,19 @@ def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False, key:
     return ranked.join(numbered, ["bucket", "_k"]).select(key, "bucket", "batch_id", "batch_size", *extra)
 
 
-def fixed_batches(df: DataFrame, batch_size: int = 32, shuffle: bool = False, seed: int = 42) -> DataFrame:
+def fixed_batches(df: DataFrame, batch_size: int = 32, shuffle=False, seed: int = 42, by: str | None = None) -> DataFrame:
     """Consecutive batches of ``batch_size`` in utt_id order, or in a seeded order.
 
-    One row per batch with its members (ascending), size and longest non-null duration.
+    ``shuffle`` is a bool, or with ``by`` a column expression choosing per group (e.g.
+    shuffle only the training split). Groups are ranked in one pass. One row per batch
+    with its members (ascending), size and longest non-null duration.
     """
-    if shuffle:
-        keyed = df.withColumn("_h", seeded_hash(seed, "fixed", "utt_id"))
-        ranked = dense_ordinals(keyed, ["_h", "utt_id"], name="_pos")
-    else:
-        ranked = dense_ordinals(df, ["utt_id"], name="_pos")
+    shuffled = shuffle if not isinstance(shuffle, bool) else F.lit(shuffle)
+    keyed = df.withColumn("_k", F.when(shuffled, seeded_hash(seed, "fixed", "utt_id")).otherwise(F.col("utt_id")))
+    within = [by] if by else []
+    ranked = dense_ordinals(keyed, ["_k", "utt_id"], within=within, name="_pos")
     ranked = ranked.withColumn("batch_id", F.floor(F.col("_pos") / batch_size).cast("long"))
-    return ranked.groupBy("batch_id").agg(
+    return ranked.groupBy(*within, "batch_id").agg(
         F.sort_array(F.collect_list("utt_id")).alias("members"),
         F.count(F.lit(1)).cast("int").alias("size"),
         F.max("duration").alias("max_duration"),

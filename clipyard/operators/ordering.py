@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.hashing import seeded_hash
+from clipyard.functions.joins import broadcast_if_small
 from clipyard.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -39,7 +40,7 @@ def dense_ordinals(
     checkpoint_dir(spark)
     within = list(within)
     keys = _as_cols(within) + _as_cols(order_by)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     sliced = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     indexed = sliced.withColumn("_slice", F.spark_partition_id()).withColumn(
         "_local",
@@ -73,7 +74,8 @@ def dense_ordinals(
     else:
         offsets = slice_start.select(F.col("_slice").alias("_slice_r"), F.col("_start").alias("_offset"))
         cond = [F.col("_slice") == F.col("_slice_r")]
-    joined = indexed.join(offsets, cond)
+    # one row per (slice, group): at most slices + groups rows, checked before broadcasting
+    joined = indexed.join(broadcast_if_small(offsets), cond)
     return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name))
 
 

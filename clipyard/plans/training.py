@@ -104,17 +104,11 @@ def bucket_batches(spark: SparkSession, tables_dir: str, plan: str = "overflow_1
     return _bucket_batches(spark, tables_dir, plan, seed, drop_last)
 
 
-def fixed_batches(spark: SparkSession, tables_dir: str, batch_size: int = 32, seed: int = 42, splits=None) -> DataFrame:
+def fixed_batches(spark: SparkSession, tables_dir: str, batch_size: int = 32, seed: int = 42) -> DataFrame:
     """Batches of 32 per split: shuffled for 'train', in utt_id order for the others."""
     rows = landed_utterances(spark, tables_dir, "split", "duration")
-    if splits is None:
-        splits = sorted(r["split"] for r in rows.select("split").distinct().collect())
-    out = None
-    for split in splits:
-        part = batching.fixed_batches(rows.filter(F.col("split") == split), batch_size, shuffle=(split == "train"), seed=seed)
-        part = part.select(F.lit(split).alias("split"), "batch_id", "members", "size", "max_duration")
-        out = part if out is None else out.unionByName(part)
-    return out
+    out = batching.fixed_batches(rows, batch_size, shuffle=F.col("split") == "train", seed=seed, by="split")
+    return out.select("split", "batch_id", "members", "size", "max_duration")
 
 
 def distribute_batches(spark: SparkSession, tables_dir: str, world_size: int = 8, num_workers: int = 2, limit_batches: int = 1000) -> DataFrame:
