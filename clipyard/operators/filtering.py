@@ -22,8 +22,11 @@ def filter_duration(df: DataFrame, min_duration: float = 0.1, max_duration: floa
 
 
 def dedupe_utterances(df: DataFrame) -> DataFrame:
-    """One row per utt_id, plus ``path_count``: distinct utt_ids sharing the exact path."""
-    once = df.dropDuplicates(["utt_id"])
+    """One row per utt_id (repeated rows are exact copies), plus ``path_count``: distinct
+    utt_ids sharing the exact path. The per-path counts are joined back, so a hot path is
+    one aggregated row, and AQE splits the skewed side of the join.
+    """
+    once = df.distinct()
     shared = once.groupBy("audio_filepath").agg(F.count(F.lit(1)).alias("path_count"))
     return once.join(shared, "audio_filepath").select(*df.columns, "path_count")
 

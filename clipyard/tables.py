@@ -25,14 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def landed_utterances(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The landed manifest with one row per utt_id.
 
-    Re-delivered lines keep their id and carry the same values, so any copy will do.
-    Only the requested columns are read (``utt_id`` is always kept).
+    Re-delivered lines keep their id and carry the same values, so removing exact copies
+    leaves one row per utt_id. ``distinct`` is a hash aggregate on the selected columns,
+    which lets later filters on any of them reach the Parquet scan. Only the requested
+    columns are read (``utt_id`` is always kept).
     """
     df = read_table(spark, tables_dir, "utterances")
     if columns:
         keep = ["utt_id"] + [c for c in columns if c != "utt_id"]
         df = df.select(*keep)
-    return df.dropDuplicates(["utt_id"])
+    return df.distinct()
 
 
 def bucket_plan(spark: SparkSession, tables_dir: str, plan: str) -> DataFrame:
