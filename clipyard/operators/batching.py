@@ -7,12 +7,10 @@ with equal lengths those rows get a null bucket and are not batched.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.functions.durations import e4, in_duration_range
+from clipyard.functions.durations import e4
 from clipyard.functions.hashing import seeded_hash
 from clipyard.operators.ordering import dense_ordinals
 
@@ -209,24 +207,3 @@ def bucket_padding(df: DataFrame, edges: list[float], batch_sizes: list[int]) ->
         "max_duration",
         (1 - F.try_divide(F.col("audio_seconds"), F.col("utterances") * F.col("max_duration"))).alias("padding_share"),
     )
-
-
-def largest_power_of_two_at_most(n: int) -> int:
-    """Used by callers that size batches on the driver from a handful of numbers."""
-    return 1 << int(math.floor(math.log2(max(1, n))))
-
-
-__all__ = [
-    "BucketPlanError",
-    "check_plans",
-    "plan_arrays",
-    "assign_buckets",
-    "estimate_duration_bins",
-    "size_bucket_batches",
-    "bucket_batches",
-    "fixed_batches",
-    "distribute_batches",
-    "sorted_batch_plan",
-    "bucket_padding",
-    "in_duration_range",
-]

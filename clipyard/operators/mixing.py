@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.durations import E4_PER_HOUR, e4
 from clipyard.functions.hashing import seeded_hash
-from clipyard.functions.joins import broadcast_if_small
 from clipyard.operators.ordering import dense_ordinals
 
 
@@ -122,5 +121,3 @@ def repeat_factors(rows: DataFrame, mix: DataFrame, n: int | None = None) -> Dat
         (F.coalesce(F.col("_e4"), F.lit(0)) / E4_PER_HOUR).alias("hours"),
     )
 
-
-__all__ = ["MixError", "concat_corpora", "mix_quotas", "weighted_mix", "repeat_factors", "broadcast_if_small"]
