@@ -128,3 +128,20 @@ def approx_duration_quantiles(df: DataFrame, qs=(0.5, 0.9, 0.99), by=("lang",),
     )
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))
     return agg.select(*by, F.explode(pairs).alias("_p"), "n").select(*by, F.col("_p.q").alias("q"), F.col("_p.value").alias("value"), "n")
+
+
+def speaker_split_overlap(df: DataFrame, train_split: str = "train", eval_splits=("valid", "test")) -> DataFrame:
+    """Speakers heard in both the training split and an evaluation split of the same source.
+
+    Counts are aggregated per (source, speaker, split) first, so a dominant speaker is one
+    row per split whatever its number of utterances.
+    """
+    rows = df.filter(F.col("speaker_id").isNotNull() & F.col("split").isin(train_split, *eval_splits))
+    per = rows.groupBy("source", "speaker_id", "split").agg(F.count(F.lit(1)).alias("_n"))
+    is_train = F.col("split") == train_split
+    out = per.groupBy("source", "speaker_id").agg(
+        F.sum(F.when(is_train, F.col("_n")).otherwise(0)).alias("train_utterances"),
+        F.sum(F.when(~is_train, F.col("_n")).otherwise(0)).alias("eval_utterances"),
+        F.array_sort(F.collect_list(F.when(~is_train, F.col("split")))).alias("eval_splits"),
+    )
+    return out.filter((F.col("train_utterances") > 0) & (F.col("eval_utterances") > 0))

@@ -242,3 +242,24 @@ def evaluate_checkpoints_with(spark: SparkSession, tables_dir: str, checkpoints:
     return scoring.error_rates(scored, ["checkpoint"]).select(
         "checkpoint", "utterances", "ref_words", "word_errors", "wer", "ref_chars", "char_errors", "cer"
     )
+
+
+def shard_balance_report(spark: SparkSession, tables_dir: str, num_shards: int = 256, min_duration: float = 0.1,
+                         max_duration: float = 20.0, seed: int = 42) -> DataFrame:
+    """Per tar shard of tar_corpus: members, audio seconds and bytes, empty shards included.
+
+    Shards are balanced in count by construction; this shows whether they are balanced in
+    audio time and size too. Only file lengths are read, not the audio.
+    """
+    kept = _tar_rows(spark, tables_dir, num_shards, min_duration, max_duration, seed)
+    sizes = read_table(spark, tables_dir, "wav_files").select(audio_files.file_key("path").alias("_key"), "length")
+    per = kept.join(sizes, "_key").groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("duration").alias("audio_seconds"), F.sum("length").alias("bytes")
+    )
+    frame = spark.range(num_shards).select(F.col("id").cast("int").alias("shard_id"))
+    return frame.join(F.broadcast(per), "shard_id", "left").select(
+        "shard_id",
+        F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+        F.coalesce("audio_seconds", F.lit(0.0)).alias("audio_seconds"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
+    )

@@ -240,3 +240,20 @@ SELECT g.lang, g.split, CAST(coalesce(words, 0) AS BIGINT) AS words, CAST(coales
        CASE WHEN coalesce(words, 0) > 0 THEN oov_words / words END AS oov_rate
 FROM g LEFT JOIN c ON g.lang IS NOT DISTINCT FROM c.lang AND g.split = c.split
 """
+
+
+def speaker_split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speakers of a source heard in training and in validation or test: a leakage risk for WER."""
+    rows = landed_utterances(spark, tables_dir, "source", "split", "speaker_id")
+    return profiling.speaker_split_overlap(rows)
+
+
+SPEAKER_SPLIT_OVERLAP_SQL = f"""
+WITH r AS (SELECT source, speaker_id, split, count(*) AS n FROM {DU}
+           WHERE speaker_id IS NOT NULL AND split IN ('train', 'valid', 'test') GROUP BY ALL),
+g AS (SELECT source, speaker_id, sum(CASE WHEN split = 'train' THEN n ELSE 0 END) AS train_utterances,
+        sum(CASE WHEN split <> 'train' THEN n ELSE 0 END) AS eval_utterances,
+        list_sort(list(split) FILTER (WHERE split <> 'train')) AS eval_splits FROM r GROUP BY ALL)
+SELECT source, speaker_id, CAST(train_utterances AS BIGINT) AS train_utterances, CAST(eval_utterances AS BIGINT) AS eval_utterances, eval_splits
+FROM g WHERE train_utterances > 0 AND eval_utterances > 0
+"""

@@ -235,3 +235,16 @@ def duration_bucket_report(spark: SparkSession, tables_dir: str, num_buckets: in
     rows = filtering.filter_duration(landed_utterances(spark, tables_dir, "duration"), min_duration, max_duration)
     edges = [r["edge_seconds"] for r in batching.estimate_duration_bins(rows, num_buckets).orderBy("edge_index").collect()]
     return batching.bucket_padding(rows, edges, [None] * (len(edges) + 1))
+
+
+DURATION_BUCKET_REPORT_SQL = f"""
+WITH e AS ({ESTIMATE_DURATION_BINS_SQL}),
+ed AS (SELECT list(edge_seconds ORDER BY edge_index) AS edges FROM e),
+r AS (SELECT duration FROM {DU} WHERE duration >= 0.1 AND duration <= 20.0),
+b AS (SELECT r.duration, CAST(len(list_filter(ed.edges, lambda x: x < r.duration)) AS INTEGER) AS bucket, ed.edges FROM r, ed),
+g AS (SELECT bucket, count(*) AS utterances, sum(duration) AS audio_seconds, max(duration) AS max_duration,
+        any_value(edges) AS edges FROM b GROUP BY bucket)
+SELECT bucket, CASE WHEN bucket > 0 THEN edges[bucket] END AS lower, CASE WHEN bucket < len(edges) THEN edges[bucket + 1] END AS upper,
+  utterances, audio_seconds, max_duration, 1 - audio_seconds / (utterances * max_duration) AS padding_share
+FROM g
+"""

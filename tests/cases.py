@@ -13,10 +13,12 @@ CASES.update(_pairs(corpus_reports, [
     "filter_duration", "assign_ordinals", "dedupe_utterances", "validate_utterances", "split_leakage",
     "lang_script_mismatch", "corpus_profile", "metric_histogram", "speaker_profile", "speaking_rate_outliers",
     "speaking_rate_histogram", "word_counts", "character_coverage", "alphabet_report", "oov_rate",
+    "speaker_split_overlap",
 ]))
 CASES.update(_pairs(training, [
     "bucket_plan_check", "assign_buckets", "estimate_duration_bins", "size_bucket_batches", "bucket_padding_profile",
     "distribute_batches", "transcription_batch_plan", "mix_repeat_factors", "read_mix_sources", "concat_corpora",
+    "duration_bucket_report",
 ]))
 CASES.update(_pairs(evaluation, [
     "utterance_error_rates", "error_rates_by_group", "select_checkpoints", "checkpoint_wer_trend",

@@ -39,6 +39,7 @@ def test_stereo_stays_stereo(spark):
         assert np.array_equal(np.frombuffer(w.readframes(16000), "<i2").reshape(-1, 2), stereo)
 
 
+# made up for the test: empty, null, truncated and non-WAV bytes
 @pytest.mark.parametrize("data", [b"", None, wav_bytes(np.zeros(100, np.int16), 8000)[:30], b"not a wave file at all"])
 def test_bad_audio_fails_or_is_listed(spark, data):
     with pytest.raises(WavError):

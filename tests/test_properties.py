@@ -77,3 +77,13 @@ def test_fixed_batches_in_order(spark):
     assert [r.size for r in out] == [32, 32, 6]
     assert out[0].members == list(range(32))
     assert out[2].max_duration == max(float(i % 7) for i in range(64, 70) if i % 9)
+
+
+def test_shard_balance_covers_every_kept_row(spark, sf001):
+    from clipyard.plans import audio_jobs
+
+    report = audio_jobs.shard_balance_report(spark, sf001, num_shards=4).collect()
+    assert [r.shard_id for r in sorted(report, key=lambda r: r.shard_id)] == [0, 1, 2, 3]
+    members = [r.members for r in report]
+    kept = audio_jobs.tar_corpus(spark, sf001, num_shards=4).count()
+    assert sum(members) == kept and max(members) - min(members) <= 1

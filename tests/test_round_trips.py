@@ -12,6 +12,7 @@ from clipyard.sources.manifest import read_manifest, write_manifest
 
 
 def test_manifest_round_trip_keeps_text(spark, scratch):
+    # made up for the test: Devanagari, quotes, a newline, empty and null transcripts
     texts = ["नमस्ते दुनिया", 'he said "hi"', "two\nlines", "", None]
     rows = [(i, f"/a/{i:06d}.wav", 1.5 + i, t, "hi") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "ordinal long, audio_filepath string, duration double, text string, lang string")
@@ -70,6 +71,7 @@ def test_upsert_is_idempotent(spark, scratch):
         [(1, "/a.wav", 1.0, "old", "hi", "s", "train", 7), (2, "/b.wav", 2.0, "same", "en", "s", "train", 8)],
         "utt_id long, audio_filepath string, duration double, text string, lang string, source string, split string, speaker_id long",
     )
+    # made up for the test: two deliveries of /a.wav, an unchanged /b.wav and a new /c.wav
     lines = spark.createDataFrame(
         [("f1", 0, "/a.wav", 1.0, "mid", "hi"), ("f2", 0, "/a.wav", 1.0, "new", "hi"), ("f1", 1, "/b.wav", 2.0, "same", "en"), ("f1", 2, "/c.wav", 3.0, "c", "en")],
         "file_path string, line_no long, audio_filepath string, duration double, text string, lang string",

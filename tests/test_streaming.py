@@ -73,6 +73,7 @@ def test_ingest_restart_lands_each_line_once(spark, scratch):
     schema = T._parse_datatype_string("file_path string, line_no long, line string")
 
     def lines(start, n):
+        # made up for the test: every third line is deliberately truncated JSON
         rows = [("f", i, '{"audio_filepath": "/a/%d.wav", "duration": 1.5}' % i if i % 3 else '{"audio_filepath": ') for i in range(start, start + n)]
         return pa.table({"file_path": [r[0] for r in rows], "line_no": pa.array([r[1] for r in rows], pa.int64()), "line": [r[2] for r in rows]})
 
