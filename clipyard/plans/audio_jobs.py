@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.durations import in_duration_range
 from clipyard.operators import audio
 from clipyard.operators.ordering import assign_shards, dense_ordinals, shuffle_corpus
-from clipyard.session import new_run_dir
+from clipyard.session import new_run_dir, require_mounted
 from clipyard.sources import audio_files, corpus, tarred
 from clipyard.sources.manifest import manifest_json
 from clipyard.tables import landed_utterances, read_table
@@ -59,8 +59,7 @@ def audio_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     corpus.check_request(corpus_name, split, lang)
-    out = output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}")
-    out = out[len("file:"):] if out.startswith("file:") else out
+    out = require_mounted(output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}"))
     if not os.path.isabs(out):
         raise ValueError("output folder must be absolute")
     rows = corpus.read_corpus_split(read_table(spark, tables_dir, "raw_clips"), corpus_name, split, with_order=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators import text_stats, tokenizer
-from clipyard.session import new_run_dir
+from clipyard.session import new_run_dir, require_mounted
 from clipyard.tables import landed_utterances, read_table
 
 # Imported vocabularies in id-space order: English first, then Hindi.
@@ -18,6 +18,7 @@ BPE_SIZES = {"en": 1024, "hi": 256}
 
 def _write_vocab_files(vocab_rows: list, out: str) -> None:
     """tokenizer files per language: vocab.txt (piece per line, by id) and merges.txt."""
+    out = require_mounted(out)
     by_lang: dict[str, list] = {}
     for r in vocab_rows:
         by_lang.setdefault(r["lang"], []).append(r)

@@ -15,6 +15,21 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def is_mounted_path(path: str) -> bool:
+    """True for a plain or ``file:`` path that Python tasks can open directly."""
+    return "://" not in path or path.startswith("file:")
+
+
+def require_mounted(path: str) -> str:
+    """The plain path behind ``path``; jobs that write files from Python tasks need one."""
+    if not is_mounted_path(path):
+        raise ValueError(
+            f"{path} is not a mounted path; set {OUTPUT_DIR_CONF} (or pass an output folder) "
+            "to shared storage mounted on every executor"
+        )
+    return _strip_scheme(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
@@ -43,13 +58,14 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return _strip_scheme(configured)
-    return os.path.join(_strip_scheme(checkpoint_dir(spark)), "clipyard-output")
+    return _strip_scheme(checkpoint_dir(spark)).rstrip("/") + "/clipyard-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique output folder for one run of a job."""
-    path = os.path.join(output_root(spark), job, uuid.uuid4().hex[:12])
-    os.makedirs(path, exist_ok=True)
+    """A fresh, unique output folder for one run of a job (created when it is a mounted path)."""
+    path = f"{output_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex[:12]}"
+    if is_mounted_path(path):
+        os.makedirs(path, exist_ok=True)
     return path
 
 
@@ -64,5 +80,6 @@ def local_session(app: str = "clipyard", partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .getOrCreate()
     )

@@ -140,3 +140,26 @@ def test_empty_input_keeps_schema(spark):
     df = spark.createDataFrame([], "utt_id long, eval_set string, checkpoint long, text string, pred_text string")
     out = scoring.error_rates(scoring.utterance_error_rates(df), ["eval_set", "checkpoint"])
     assert out.count() == 0 and "wer" in out.columns
+
+
+def test_empty_inputs_give_empty_results(spark):
+    empty = spark.createDataFrame([], "utt_id long, duration double, source string, split string, lang string, text string")
+    assert ordering.assign_ordinals(empty, ["utt_id"]).count() == 0
+    assert ordering.shuffle_corpus(empty).count() == 0
+    assert batching.estimate_duration_bins(empty, 20).count() == 0
+    b = batching.assign_buckets(empty, [2.0, 4.0], [4, 2, 1])
+    assert batching.bucket_batches(b.select("utt_id", "bucket", "batch_size")).count() == 0
+    assert batching.fixed_batches(empty, 32).count() == 0
+    from clipyard.operators import profiling, text_stats
+
+    assert profiling.corpus_profile(empty).count() == 0
+    assert text_stats.word_counts(empty).count() == 0
+
+
+def test_scheme_paths_are_refused_for_python_writes():
+    from clipyard.session import is_mounted_path, require_mounted
+
+    assert is_mounted_path("/data/x") and is_mounted_path("file:/data/x")
+    assert require_mounted("file:/data/x") == "/data/x"
+    with pytest.raises(ValueError):
+        require_mounted("hdfs://nn/data/x")
