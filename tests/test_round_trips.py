@@ -84,3 +84,17 @@ def test_upsert_is_idempotent(spark, scratch):
     strip = lambda df: sorted((tuple(r) for r in df.drop("changed").collect()), key=repr)
     assert strip(twice) == strip(once)
     assert twice.filter(F.col("changed")).count() == 0
+
+
+def test_write_tarred_filters_and_shards(spark, scratch):
+    # made up for the test: one clip too short, one too long, eight kept
+    rows = [(i, f"/x/{i}.wav", d, f"t{i}", "en", bytes([i + 1]) * 8) for i, d in enumerate([0.05, 25.0] + [1.0] * 8)]
+    df = spark.createDataFrame(rows, "utt_id long, audio_filepath string, duration double, text string, lang string, audio binary")
+    meta = tarred.write_tarred(df, scratch, num_shards=3, seed=5)
+    assert sorted(r.utt_id for r in meta.collect()) == list(range(2, 10))
+    back = tarred.read_tarred(
+        spark,
+        os.path.join(scratch, "sharded_manifests", "manifest__OP_0..2_CL_.json"),
+        os.path.join(scratch, "audio__OP_0..2_CL_.tar"),
+    ).collect()
+    assert sorted((r.utt_id, bytes(r.audio)) for r in back) == [(r[0], r[5]) for r in rows[2:]]
