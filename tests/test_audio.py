@@ -108,3 +108,20 @@ def test_encoded_header_round_trips():
     pcm = (np.arange(300).reshape(150, 2) - 150).astype(np.int16)
     h = parse_header(encode_pcm16(pcm, 22050))
     assert (h.sample_rate, h.channels, h.num_frames, h.encoding) == (22050, 2, 150, "pcm16")
+
+
+def test_direct_attach_reads_files_and_flags_missing(spark, scratch):
+    from clipyard.sources.audio_files import attach_audio_files
+
+    clip = wav_bytes(np.arange(160, dtype=np.int16), 8000)
+    path = os.path.join(scratch, "000001.wav")
+    with open(path, "wb") as fh:
+        fh.write(clip)
+    doubled = path.replace("/", "//", 1)
+    rows = [(1, path), (2, doubled), (3, os.path.join(scratch, "missing.wav")), (4, "relative/000001.wav")]
+    df = spark.createDataFrame(rows, "utt_id long, audio_filepath string")
+    out = {r.utt_id: r for r in attach_audio_files(df).collect()}
+    assert out[1].has_audio and bytes(out[1].audio) == clip and out[1].audio_length == len(clip)
+    assert out[2].has_audio
+    assert not out[3].has_audio and out[3].audio is None
+    assert not out[4].has_audio
