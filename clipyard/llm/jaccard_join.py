@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.llm.blocks import map_blocks
 from clipyard.llm.components import Links, connected_components, cut_lineage
+from clipyard.llm.groups import linked, sharing, told
 from clipyard.llm.textops import mix, shingles, text_chunks
 from clipyard.tables import read_table
 
@@ -102,13 +102,9 @@ def _prefix(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate((own[~late], own[late]))[:n]
 
 
-def _link_block(table: pa.Table, percent: int) -> pa.RecordBatch | None:
-    """Connected documents of one block: ``name``, ``root`` and whether the leader's group lacks it."""
-    names, keep = np.unique(table["name"].to_numpy(), return_index=True)
-    many, leader = table["many"][0].as_py(), table["leader"][0].as_py()
-    if len(names) < 2:
-        return None
-    data = table["tokens"].take(pa.array(keep)).to_pylist()
+def _link_block(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """Connected documents of one block, which holds one row for each."""
+    names, data = table["name"].to_numpy(), table["tokens"].to_pylist()
     size = np.array([len(x) // _SET_BYTES for x in data])
     row = np.repeat(np.arange(len(names)), size)
     tokens, code, n = np.unique(_unpacked(data), return_inverse=True, return_counts=True)
@@ -142,25 +138,7 @@ def _link_block(table: pa.Table, percent: int) -> pa.RecordBatch | None:
                     union = np.concatenate((union, np.zeros_like(union)))
             groups[home].append(i)
             union[home, own[i]] = True
-    roots = links.roots()
-    apart = roots != roots[np.searchsorted(names, leader)] if many else np.zeros(len(names), dtype=bool)
-    told = (roots != np.arange(len(names))) | apart
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (names[told], names[roots][told], np.full(told.sum(), leader, dtype=np.int64), apart[told])],
-        ["name", "root", "leader", "apart"],
-    )
-
-
-def _crossed(members: DataFrame, apart: DataFrame, rows: int) -> DataFrame:
-    """Blocks that bring the documents apart from their leader's group together with all blocks of the leader."""
-    chunks = apart.groupBy("leader").agg(F.ceil(F.count("*") / rows).cast("int").alias("chunks"))
-    homes = members.filter("many").join(chunks, "leader")
-    home = homes.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    blocks = homes.select("leader", "chunks", "blocks").distinct()
-    visit = apart.join(blocks, "leader").withColumn("chunk", F.pmod("name", "chunks").cast("int"))
-    visit = visit.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = [F.xxhash64("leader", "part", "chunk").alias("block"), "leader", "name"]
-    return home.select(*columns).union(visit.select(*columns)).distinct()
+    return told(table, links)
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -219,26 +197,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
             yield make()
 
     described = cut_lineage(docs.mapInArrow(describe, "doc_id long, n_shingles long, name long, prefix array<long>"))
-    same = "partition by token"
-    near = described.filter("doc_id is not null").select(F.explode("prefix").alias("token"), "name")
-    near = near.select("name", F.expr(f"min(name) over ({same})").alias("leader"), F.expr(f"max(name) over ({same})").alias("last"))
-    near = near.filter("leader != last").select("leader", "name").distinct()
-    sizes = near.groupBy("leader").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    members = near.join(sizes, "leader").withColumn("part", F.pmod("name", "blocks").cast("int"))
-    members = members.union(  # the leader goes to each of its blocks
-        sizes.filter("blocks > 1").select("leader", F.col("leader").alias("name"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ).distinct()
-    members = cut_lineage(members.select("leader", "name", "blocks", "part", F.expr("blocks > 1").alias("many"), F.xxhash64("leader", "part").alias("block")))
+    near = sharing(described.filter("doc_id is not null").select(F.explode("prefix").alias("key"), "name"))
     sets = docs.filter("doc_id is not null").select("text").mapInArrow(fetch, "name long, tokens binary")
-    held = cut_lineage(members.select("block", "leader", "many", "name").join(sets, "name"))
-    told = "name long, root long, leader long, apart boolean"
-    found = cut_lineage(map_blocks(held, lambda t: _link_block(t, percent), told))
-    edges = found.select(F.col("name").alias("a"), F.col("root").alias("b"))
-    apart = found.filter("apart").select("leader", "name").distinct()
-    if not apart.isEmpty():
-        crossed = _crossed(members, apart, block_rows).withColumn("many", F.lit(False))
-        again = crossed.join(held.filter("many").select("name", "tokens").dropDuplicates(["name"]), "name")
-        edges = edges.union(map_blocks(again, lambda t: _link_block(t, percent), told).select("name", "root"))
+    edges = linked(near, sets, lambda t: _link_block(t, percent), block_rows)
     groups = connected_components(edges)
     labelled = described.drop("prefix").join(groups.withColumnRenamed("node", "name"), "name", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "name")))
