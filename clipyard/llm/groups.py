@@ -15,14 +15,19 @@ from clipyard.llm.components import Links, cut_lineage
 _TOLD = "name long, root long, leader long, apart boolean"
 
 
-def sharing(keys: DataFrame) -> DataFrame:
-    """Groups of names that share a key, as (``leader``, ``name``).
+def sharing(keys: DataFrame, percent: int) -> DataFrame:
+    """Groups of names that share a key and are of similar size, as (``leader``, ``name``).
 
-    ``keys`` has ``key`` and ``name``, both bigint. The leader is the smallest name with the key, so
-    the keys that near copies have in common lead to one group. Names that share no key drop out.
+    ``keys`` has ``key``, ``name`` (both bigint) and ``size``. Two names can only be alike if the smaller
+    size is at least ``percent`` / 100 of the larger one; a name whose neighbours by size are further
+    off drops out of the key's group. The leader is the smallest name left, so the keys that near
+    copies have in common lead to one group.
     """
+    by_size = "partition by key order by size"
+    similar = f"100 * lag(size) over ({by_size}) >= {percent} * size or 100 * size >= {percent} * lead(size) over ({by_size})"
+    near = keys.select("key", "name", F.expr(similar).alias("similar")).filter("similar")
     same = "partition by key"
-    near = keys.select("name", F.expr(f"min(name) over ({same})").alias("leader"), F.expr(f"max(name) over ({same})").alias("last"))
+    near = near.select("name", F.expr(f"min(name) over ({same})").alias("leader"), F.expr(f"max(name) over ({same})").alias("last"))
     return near.filter("leader != last").select("leader", "name").distinct()
 
 
@@ -69,7 +74,8 @@ def linked(near: DataFrame, contents: DataFrame, link: Callable[[pa.Table], pa.R
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = members.union(sizes.filter("blocks > 1").select("leader", F.col("leader").alias("name"), "blocks", every)).distinct()
     members = cut_lineage(members.withColumns({"many": F.expr("blocks > 1"), "block": F.xxhash64("leader", "part")}))
-    held = cut_lineage(members.select("block", "leader", "many", "name").join(contents, "name"))
+    contents = contents.dropDuplicates(["name"])
+    held = members.select("block", "leader", "many", "name").join(contents, "name")
     found = cut_lineage(map_blocks(held, once, _TOLD))
     edges = found.select(F.col("name").alias("a"), F.col("root").alias("b"))
     apart = found.filter("apart").select("leader", "name").distinct()

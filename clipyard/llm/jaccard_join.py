@@ -23,8 +23,8 @@ from clipyard.tables import read_table
 
 #: Documents in one block; larger groups are compared block by block.
 BLOCK_ROWS = 1000
-#: A shingle in this many documents counts as frequent and is tried last.
-FREQUENT = 100
+#: A shingle in this many documents may count as frequent and be tried last.
+FREQUENT = 4
 #: Most frequent shingles whose names are sent to the tasks (8 bytes each).
 FREQUENT_LIMIT = 1 << 20
 
@@ -197,7 +197,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
             yield make()
 
     described = cut_lineage(docs.mapInArrow(describe, "doc_id long, n_shingles long, name long, prefix array<long>"))
-    near = sharing(described.filter("doc_id is not null").select(F.explode("prefix").alias("key"), "name"))
+    near = sharing(described.filter("doc_id is not null").select(F.explode("prefix").alias("key"), "name", F.col("n_shingles").alias("size")), percent)
     sets = docs.filter("doc_id is not null").select("text").mapInArrow(fetch, "name long, tokens binary")
     edges = linked(near, sets, lambda t: _link_block(t, percent), block_rows)
     groups = connected_components(edges)
