@@ -29,22 +29,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def smallest(pairs: DataFrame) -> DataFrame:
         return cut_lineage(pairs.groupBy("a").agg(F.min("b").alias("m")))
 
+    def only_stars(edges: DataFrame) -> bool:
+        """Whether every node has either one smaller neighbour or only larger ones."""
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return ends.filter("up > 1 or up + down > 1").isEmpty()
+
     ordered = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = cut_lineage(ordered.distinct()), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = state
+    edges = cut_lineage(ordered.distinct())
+    while not only_stars(edges):
         both = edges.union(edges.select("b", "a"))
-        least = smallest(both)
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        large = both.filter("b > a").join(smallest(both), "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         edges = cut_lineage(large.distinct())
         least = smallest(edges)
         small = edges.join(least, "a").filter("b != m").select("b", "m")
         edges = cut_lineage(small.union(least).distinct().toDF("a", "b"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 class Links:
