@@ -72,28 +72,37 @@ def _combined_vocab(spark, tables_dir):
     return combined.join(scores, ["lang", "local_id"])
 
 
+#: Three-letter language tags and what they stand for.
+LANG_ALIASES = {"hin": "hi", "eng": "en"}
+
+
 def _canonical_lang():
-    return F.lower(F.trim(F.col("lang")))
+    tag = F.lower(F.trim(F.col("lang")))
+    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in LANG_ALIASES.items() for x in pair]), tag), tag)
 
 
 def encode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transcripts of tagged 'hi'/'en' rows as global token ids with the imported vocabularies.
+    """Every transcript as global token ids with the imported vocabulary of its language.
 
-    Tags are compared trimmed and lower-cased; rows of other languages are left out, since
-    no vocabulary exists for them.
+    Tags are compared trimmed and lower-cased, and three-letter tags count as two-letter ones.
+    Rows without a vocabulary have null tokens and counts, and ``reason`` says so.
     """
     rows = landed_utterances(spark, tables_dir, "lang", "text").withColumn("lang", _canonical_lang())
-    rows = rows.filter(F.col("lang").isin("hi", "en"))
-    enc = tokenizer.encode_text(rows, _combined_vocab(spark, tables_dir))
-    return enc.select("utt_id", "lang", "token_ids", "n_tokens", "n_unknown")
+    covered = F.coalesce(F.col("lang").isin("hi", "en"), F.lit(False))
+    enc = tokenizer.encode_text(rows.filter(covered), _combined_vocab(spark, tables_dir))
+    enc = enc.select("utt_id", "lang", "token_ids", "n_tokens", "n_unknown", F.lit(None).cast("string").alias("reason"))
+    empty = [F.lit(None).cast(enc.schema[c].dataType).alias(c) for c in ("token_ids", "n_tokens", "n_unknown")]
+    return enc.union(rows.filter(~covered).select("utt_id", "lang", *empty, F.lit("no vocabulary for the language")))
 
 
 def decode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode the transcripts, then map the id sequences back to text and piece languages."""
     encoded = encode_text(spark, tables_dir)
     vocab = tokenizer.aggregate_vocab(read_table(spark, tables_dir, "tokenizer_pieces"), IMPORTED_ORDER)
-    dec = tokenizer.decode_tokens(encoded, vocab)
-    return dec.select("utt_id", "lang", "token_ids", "decoded_text", "piece_lang", "piece_langs")
+    columns = ["utt_id", "lang", "token_ids", "decoded_text", "piece_lang", "piece_langs"]
+    dec = tokenizer.decode_tokens(encoded.filter("reason is null"), vocab).select(columns)
+    empty = [F.lit(None).cast(dec.schema[c].dataType).alias(c) for c in columns[3:]]
+    return dec.union(encoded.filter("reason is not null").select(*columns[:3], *empty))
 
 
 def build_tokenizers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

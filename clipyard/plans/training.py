@@ -203,14 +203,15 @@ def build_training_plan(
     seed: int = 42,
     world_size: int = 8,
     num_workers: int = 2,
-    limit_batches: int = 1000,
+    limit_batches: int | None = None,
     min_duration: float = 0.1,
     max_duration: float = 20.0,
 ) -> DataFrame:
     """Mix → duration filter → weighted draws → buckets → batches → ranks, on metadata only.
 
     Every draw of the mix keeps its (source, utt_id, pass) and gets its bucket, batch,
-    rank, step and loader worker. Audio is attached only when the plan is consumed.
+    rank, step and loader worker; ``limit_batches`` caps the steps, by default none is cut off.
+    Audio is attached only when the plan is consumed.
     """
     edges, sizes = _plan(spark, tables_dir, plan)
     rows = filtering.filter_duration(_mix_rows(spark, tables_dir), min_duration, max_duration)

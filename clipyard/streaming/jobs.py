@@ -20,8 +20,11 @@ from clipyard.streaming.buckets import bucket_batch_stream
 from clipyard.streaming.sources import stream_table
 from clipyard.tables import bucket_plan, read_table
 
-UTTERANCES_GLOB = "utterances*.parquet"
-LINES_GLOB = "manifest_lines*.parquet"
+
+
+def _table_path(tables_dir: str, name: str) -> str:
+    """A pattern for one table that fits a single file as well as a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _schema(spark, tables_dir, name):
@@ -35,7 +38,7 @@ def _run(query) -> None:
 
 
 def run_bucket_batches(spark: SparkSession, source_dir: str, edges, sizes, work_dir: str, lanes: int = 1,
-                       schema=None, file_glob: str = UTTERANCES_GLOB, max_files_per_trigger: int | None = 1) -> DataFrame:
+                       schema=None, file_glob: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
     stream = stream_table(spark, source_dir, schema, file_glob, max_files_per_trigger).select("utt_id", "duration")
     out = os.path.join(work_dir, "batches")
     q = (
@@ -56,10 +59,10 @@ def stream_bucket_batches(spark: SparkSession, tables_dir: str, plan: str = "ove
     """Utterances as a stream → bucket → emit full batches, appended to an output table."""
     edges, sizes = plan_arrays(bucket_plan(spark, tables_dir, plan))
     work = work_dir or new_run_dir(spark, "stream_bucket_batches")
-    return run_bucket_batches(spark, tables_dir, edges, sizes, work, lanes, _schema(spark, tables_dir, "utterances"))
+    return run_bucket_batches(spark, _table_path(tables_dir, "utterances"), edges, sizes, work, lanes, _schema(spark, tables_dir, "utterances"))
 
 
-def run_ingest(spark: SparkSession, source_dir: str, work_dir: str, schema, file_glob: str = LINES_GLOB,
+def run_ingest(spark: SparkSession, source_dir: str, work_dir: str, schema, file_glob: str | None = None,
                max_files_per_trigger: int | None = 1) -> DataFrame:
     """Two exactly-once file sinks: typed manifest rows and quarantined lines."""
     lines = stream_table(spark, source_dir, schema, file_glob, max_files_per_trigger)
@@ -88,7 +91,7 @@ def run_ingest(spark: SparkSession, source_dir: str, work_dir: str, schema, file
 def stream_ingest_manifests(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Manifest lines as a stream → typed rows and quarantined lines, each an append-only table."""
     work = work_dir or new_run_dir(spark, "stream_ingest_manifests")
-    return run_ingest(spark, tables_dir, work, _schema(spark, tables_dir, "manifest_lines"))
+    return run_ingest(spark, _table_path(tables_dir, "manifest_lines"), work, _schema(spark, tables_dir, "manifest_lines"))
 
 
 def totals_stream(stream: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def totals_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_totals(spark: SparkSession, source_dir: str, work_dir: str, schema, file_glob: str = UTTERANCES_GLOB,
+def run_totals(spark: SparkSession, source_dir: str, work_dir: str, schema, file_glob: str | None = None,
                max_files_per_trigger: int | None = 1) -> DataFrame:
     stream = stream_table(spark, source_dir, schema, file_glob, max_files_per_trigger).select("utt_id", "source", "lang", "duration")
     root = os.path.join(work_dir, "totals")
@@ -124,7 +127,7 @@ def run_totals(spark: SparkSession, source_dir: str, work_dir: str, schema, file
 def stream_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running utterance and hour totals per source and language as rows land."""
     work = work_dir or new_run_dir(spark, "stream_corpus_totals")
-    return run_totals(spark, tables_dir, work, _schema(spark, tables_dir, "utterances"))
+    return run_totals(spark, _table_path(tables_dir, "utterances"), work, _schema(spark, tables_dir, "utterances"))
 
 
 STREAM_BUCKET_BATCHES_SQL = """
