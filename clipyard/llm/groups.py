@@ -76,6 +76,8 @@ def linked(near: DataFrame, contents: DataFrame, link: Callable[[pa.Table], pa.R
     members = cut_lineage(members.withColumns({"many": F.expr("blocks > 1"), "block": F.xxhash64("leader", "part")}))
     contents = contents.dropDuplicates(["name"])
     held = members.select("block", "leader", "many", "name").join(contents, "name")
+    if not members.filter("many").isEmpty():  # large groups may need their contents twice
+        held = cut_lineage(held)
     found = cut_lineage(map_blocks(held, once, _TOLD))
     edges = found.select(F.col("name").alias("a"), F.col("root").alias("b"))
     apart = found.filter("apart").select("leader", "name").distinct()
