@@ -14,20 +14,17 @@ from clipyard.functions.durations import in_duration_range
 from clipyard.operators import audio
 from clipyard.operators.ordering import assign_shards, dense_ordinals, shuffle_corpus
 from clipyard.session import new_run_dir, require_mounted
-from clipyard.sources import audio_files, corpus, tarred
+from clipyard.sources import audio_files, corpus, tarred, versioned
 from clipyard.sources.manifest import manifest_json
 from clipyard.tables import landed_utterances, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _raw_with_order(spark, tables_dir):
-    return read_table(spark, tables_dir, "raw_clips")
-
-
 def read_corpus_split(spark: SparkSession, tables_dir: str, corpus_name: str = "lehja", split: str = "valid") -> DataFrame:
-    """One requested split of a raw corpus, aliases resolved, audio undecoded."""
-    return corpus.read_corpus_split(_raw_with_order(spark, tables_dir), corpus_name, split)
+    """One requested split of a raw corpus in source order, aliases resolved, audio undecoded."""
+    rows = corpus.read_corpus_split(read_table(spark, tables_dir, "raw_clips"), corpus_name, split, with_order=True)
+    return rows.orderBy("_file", "_row").drop("_file", "_row")
 
 
 READ_CORPUS_SPLIT_SQL = """
@@ -37,11 +34,11 @@ FROM raw_clips WHERE corpus = 'lehja' AND split = 'test' AND subset IS NULL
 
 
 def transcode_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw clip re-encoded as PCM-16 WAV; bad clips flagged, not fatal here."""
+    """Every raw clip re-encoded as PCM-16 WAV, in source order; bad clips flagged, not fatal here."""
     raw = read_table(spark, tables_dir, "raw_clips").select(
-        F.col("audio_filepath.path").alias("path"), F.col("audio_filepath.bytes").alias("audio")
+        F.col("audio_filepath.path").alias("path"), F.col("audio_filepath.bytes").alias("audio"), "_metadata.file_path", "_metadata.row_index"
     )
-    out = audio.transcode_audio(raw, on_error="keep")
+    out = audio.transcode_audio(raw.orderBy("file_path", "row_index").select("path", "audio"), on_error="keep")
     return out.select("path", "sample_rate", "channels", "num_frames", "duration", F.col("error").isNotNull().alias("error"), "wav")
 
 
@@ -59,9 +56,11 @@ def audio_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     corpus.check_request(corpus_name, split, lang)
-    out = require_mounted(output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}"))
-    if not os.path.isabs(out):
+    root = require_mounted(output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}"))
+    if not os.path.isabs(root):
         raise ValueError("output folder must be absolute")
+    out = versioned.next_version(root)
+    os.makedirs(out)
     rows = corpus.read_corpus_split(read_table(spark, tables_dir, "raw_clips"), corpus_name, split, with_order=True)
     ranked = dense_ordinals(rows, ["_file", "_row"], name="ordinal").drop("_file", "_row")
     written = audio_files.write_wavs(ranked, out, on_error=on_error).withColumn("lang", F.lit(lang))
@@ -80,8 +79,9 @@ def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     n_bad = written.count() - n_good
     if on_error == "keep":
         written.filter(F.col("error").isNotNull()).select("ordinal", "path", "text", "error").write.mode("errorifexists").parquet(
-            os.path.join(out, f"_rejected_{uuid.uuid4().hex[:8]}")
+            os.path.join(out, "rejected")
         )
+    versioned.make_current(out)
     log.warning("prepared %s/%s into %s: %d rows written, %d rejected", corpus_name, split, out, n_good, n_bad)
     return written
 
@@ -90,7 +90,8 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, corpus_name: str = "leh
                    output_dir: str | None = None) -> DataFrame:
     """Raw split → dense ordinals → one PCM-16 WAV per clip → JSON Lines manifest.
 
-    Any bad clip fails the job before a manifest is written.
+    Any bad clip fails the job before a manifest is written. Each run writes a new version below
+    the output folder and makes it the current one when it is complete.
     """
     written = _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, "fail")
     return written.select("ordinal", "audio_filepath", "duration", "text", "lang")
@@ -138,9 +139,13 @@ SELECT 'orphan_file', path, NULL FROM f WHERE k NOT IN (SELECT k FROM n WHERE k
 
 
 def manifest_audio_mismatch(spark: SparkSession, tables_dir: str, max_gap: float = 0.01) -> DataFrame:
-    """Rows whose stated duration is null, or off by more than ``max_gap`` from the file, or whose file is bad."""
-    pairs = _utterance_audio(spark, tables_dir, "duration").filter("has_audio")
-    h = audio.decode_headers(pairs.select("utt_id", "audio_filepath", "duration", "audio")).drop("audio")
+    """Rows whose stated duration is null, or off by more than ``max_gap`` from the file, or whose file is bad.
+
+    Headers are read where the files are scanned, so only a few numbers per file are joined.
+    """
+    headers = audio.audio_durations(_wav_files(spark, tables_dir)).withColumn("_key", audio_files.file_key("path"))
+    rows = landed_utterances(spark, tables_dir, "audio_filepath", "duration")
+    h = rows.withColumn("_key", audio_files.normalised_path("audio_filepath")).join(headers, "_key")
     h = h.withColumn("audio_duration", F.col("rounded_duration")).withColumn("gap", F.abs(F.col("duration") - F.col("audio_duration")))
     return h.filter(F.col("error").isNotNull() | F.col("duration").isNull() | (F.col("gap") > max_gap)).select(
         "utt_id", "audio_filepath", "duration", "audio_duration", "gap"

@@ -109,20 +109,23 @@ WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.audio_filepath = w.audio_filepath)
 def export_manifests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON Lines manifest per (source, split) in utt_id order.
 
-    Each run writes a fresh folder (``source=<s>/split=<p>/`` with one part file each); the
-    returned table gives every line with its position and parsed values.
+    Each run writes a new version below the output folder (``source=<s>/split=<p>/`` with one
+    part file each) and makes it the current one, so a rerun replaces all earlier manifests,
+    also those of groups that are gone. The returned table gives every line with its position
+    and parsed values.
     """
     rows = read_table(spark, tables_dir, "utterances").select("utt_id", "source", "split", "audio_filepath", "duration", "text", "lang")
     rows = rows.dropDuplicates(["utt_id"])
     ranked = dense_ordinals(rows, ["utt_id"], within=["source", "split"], name="position")
     lines = ranked.withColumn("line", manifest_json())
-    out = output_dir or new_run_dir(spark, "export_manifests")
+    version = versioned.next_version(output_dir or new_run_dir(spark, "export_manifests"))
     (
         lines.repartition("source", "split")
         .sortWithinPartitions("source", "split", "position")
         .select("source", "split", "line")
         .write.mode("errorifexists")
         .partitionBy("source", "split")
-        .text(f"{out}/manifests")
+        .text(version)
     )
+    versioned.make_current(version)
     return lines.select("source", "split", "position", "audio_filepath", "duration", "text", "lang", "line")
