@@ -87,8 +87,9 @@ def weighted_mix(rows: DataFrame, mix: DataFrame, n: int | None = None, seed: in
         [(q.source, q.p, q.rows, q.quota) for q in quotas if q.quota > 0],
         "source string, p double, m long, quota long",
     )
+    drawn = rows.join(F.broadcast(plan.select("source")), "source", "left_semi")
     ranked = dense_ordinals(
-        rows.withColumn("_h", seeded_hash(seed, "mix", "source", "utt_id")), ["_h", "utt_id"], within=["source"], name="_r"
+        drawn.withColumn("_h", seeded_hash(seed, "mix", "source", "utt_id")), ["_h", "utt_id"], within=["source"], name="_r"
     )
     joined = ranked.join(F.broadcast(plan), "source")
     # row r is drawn on passes 0 .. ceil((quota - r) / m) - 1
