@@ -4,6 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from clipyard.functions.scoring import levenshtein
 from clipyard.llm.components import connected_components
 from clipyard.llm.jaccard_join import jaccard_components
 from clipyard.llm.line_dedup import remove_repeated_lines
@@ -79,7 +80,27 @@ def test_lines_with_a_changed_word_are_found(documents, words):
         line = words[i * 90 : i * 90 + 90]
         texts += [" ".join(line), " ".join([*line[:45], "changed", *line[46:]])]
     removed = remove_repeated_lines(documents(texts)).agg(F.sum(F.size("removed"))).first()[0]
-    assert removed >= 10  # SimHash misses some by design; each found pair loses one line
+    assert removed == 40
+
+
+def test_near_lines_match_all_pairs(documents, words):
+    rng = random.Random(6)
+    lines = []
+    for i in range(60):
+        base = [rng.choice(words[: 30 if i % 3 else 4000]) for _ in range(rng.randint(5, 60))]
+        lines.append(base)
+        for _ in range(4):
+            own = list(base)
+            for _ in range(rng.randint(0, len(base) // 4)):
+                at = rng.randrange(len(own))
+                own[at : at + rng.randint(0, 1)] = [rng.choice(words)] * rng.randint(0, 1)
+            lines.append(own)
+    lines = [x for x in lines if len(x) >= 5]
+    alike = lambda a, b: levenshtein(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9
+    links = [(i, j) for j in range(len(lines)) for i in range(j) if alike(lines[i], lines[j])]
+    want = smallest_reachable(range(len(lines)), links)
+    found = remove_repeated_lines(documents([" ".join(x) for x in lines])).collect()
+    assert {r.doc_id for r in found if r.removed} == {i for i in want if want[i] != i}
 
 
 def test_vector_groups_match_all_pairs(spark):
