@@ -74,6 +74,13 @@ def test_repeated_lines_keep_one_occurrence(documents, words):
     assert remove_repeated_lines(documents([])).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(documents, words):
+    line = lambda i: " ".join(words[i * 50 : i * 50 + 40])
+    texts = [(1, line(0)), (2, f"{line(0)}\n{line(1)}"), (2, f"{line(2)}\n{line(3)}"), (3, line(4)), (3, line(4))]
+    found = remove_repeated_lines(documents(texts)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted([(1, line(0)), (2, line(1)), (2, f"{line(2)}\n{line(3)}"), (3, line(4)), (3, line(4))])
+
+
 def test_lines_with_a_changed_word_are_found(documents, words):
     texts = []
     for i in range(40):
