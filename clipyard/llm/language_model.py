@@ -2,7 +2,7 @@
 
 The network predicts every word from the two words on either side. Its classes are the corpus's most
 frequent words and, for all others, classes by length and kind of characters, in which each
-distinct word is equally likely. Word counts cover the whole corpus. Every partition trains on all of
+word has its share of the corpus. Word counts cover the whole corpus. Every partition trains on all of
 its windows from the same start; the weights are averaged by the windows seen.
 """
 
@@ -25,6 +25,8 @@ GROUPS, MEMBERS, SHAPES = 16, 32, 64
 CLASSES = GROUPS * MEMBERS
 #: Words on either side, size of a word's vector, hidden units.
 SIDE, SIZE, HIDDEN = 2, 8, 16
+#: Most frequent words whose counts are sent to the tasks (16 bytes each); the counts of others are joined.
+HELD_WORDS = 1 << 17
 #: Windows in one step of training.
 BATCH = 4096
 
@@ -76,14 +78,14 @@ def _named(hashes: np.ndarray, shape: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Frequent words with their classes, and the log share of one word in each class."""
+    """Frequent words with their classes, and what a word's log count lacks to its log share of the class."""
 
-    def __init__(self, words: np.ndarray, distinct: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, others: np.ndarray) -> None:
         self.order = np.argsort(words)
         self.words = words[self.order]
-        # a word of a shape is as likely as any other distinct word of it; one more stands for unseen ones
+        # ``others`` has the words of each shape, repeats counted; one more stands for unseen ones
         self.within = np.zeros(CLASSES)
-        self.within[CLASSES - SHAPES :] = -np.log(distinct + 1)
+        self.within[CLASSES - SHAPES :] = -np.log(others + 1)
 
     def classes(self, hashes: np.ndarray, shape: np.ndarray) -> np.ndarray:
         other = CLASSES - SHAPES + shape
@@ -160,7 +162,7 @@ def train(flat: np.ndarray, around: np.ndarray, target: np.ndarray, squares: np.
 
 
 def word_scores(flat: np.ndarray, vocabulary: Vocabulary, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log probability of each word given the words around it."""
+    """Log probability of each word given the words around it; words outside the vocabulary lack their log count."""
     net, out = _unpack(flat), vocabulary.within[target]
     for first in range(0, len(target), 4 * BATCH):
         part = slice(first, first + 4 * BATCH)
@@ -171,24 +173,28 @@ def word_scores(flat: np.ndarray, vocabulary: Vocabulary, around: np.ndarray, ta
     return out
 
 
-def pseudo_likelihood(docs: DataFrame) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, held_words: int = HELD_WORDS) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) by how well its words fit their neighbours.
 
     Words are separated by white space and compared without regard to the case of A-Z. All texts are
     counted and trained on. Returns one row per input row: ``doc_id``, ``n_words``, ``log_probability``
     (the sum over all words), ``mean_log_probability`` and ``perplexity``. Null, empty and blank texts
-    have no words, a sum of 0, and null for the other two. Rows with a null or repeated doc_id are
+    have no words, a sum of 0, and null for the other two. ``held_words`` changes how counts reach the
+    texts, not the result. Rows with a null or repeated doc_id are
     scored like others. Weights depend slightly on how the table is split into partitions.
     """
     words = cut_lineage(corpus_words(docs))
-    top = words.orderBy(F.desc("n"), "word").limit(CLASSES - SHAPES).select("word", "shape", "n").toPandas()
-    kinds = words.groupBy("shape").agg(F.count("*").alias("distinct"), F.sum("n").alias("n")).toPandas().set_index("shape")
+    held = words.orderBy(F.desc("n"), "word").limit(max(held_words, CLASSES - SHAPES)).toPandas()
+    top = held[: CLASSES - SHAPES]
+    kinds = words.groupBy("shape").agg(F.sum("n").alias("n")).toPandas().set_index("shape")["n"]
     kinds = kinds.reindex(range(SHAPES), fill_value=0).to_numpy(dtype=np.float64)
-    for shape, n in zip(top["shape"], top["n"], strict=True):
-        kinds[shape] -= (1, n)
-    vocabulary = Vocabulary(top["word"].to_numpy(dtype=np.int64).view(np.uint64), kinds[:, 0])
+    np.subtract.at(kinds, top["shape"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=np.float64))
+    vocabulary = Vocabulary(top["word"].to_numpy(dtype=np.int64).view(np.uint64), kinds)
     frequency = np.zeros(CLASSES)
-    frequency[: len(top)], frequency[CLASSES - SHAPES :] = top["n"], kinds[:, 1]
+    frequency[: len(top)], frequency[CLASSES - SHAPES :] = top["n"], kinds
+    known = held["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(known)
+    counts = docs.sparkSession.sparkContext.broadcast((known[order], np.log(held["n"].to_numpy(dtype=np.float64))[order]))
     start = initial_weights(frequency)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> np.ndarray | None:
@@ -206,18 +212,35 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     weights = (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else start
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = counts.value
         for batch in batches:
-            n, total = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+            n, total, rest = [np.zeros(0, dtype=np.int64)], [np.zeros(0)], [np.zeros(0, dtype=np.uint64)]
+            ends = [np.zeros(1, dtype=np.int64)]
             for texts in text_chunks(batch["text"]):
                 row, hashes, shape = _words(texts)
                 classes = vocabulary.classes(hashes, shape)
                 own = word_scores(weights, vocabulary, _windows(row, classes), classes)
+                other = np.flatnonzero(classes >= CLASSES - SHAPES)
+                named = _named(hashes, shape)[other]
+                at = np.minimum(np.searchsorted(known, named), len(known) - 1)
+                there = known[at] == named if len(named) else np.zeros(0, dtype=bool)
+                own[other[there]] += logs[at[there]]
                 n.append(np.bincount(row, minlength=len(texts)))
                 total.append(np.bincount(row, weights=own, minlength=len(texts)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(n)), pa.array(np.concatenate(total))], ["doc_id", "n_words", "log_probability"])
+                rest.append(named[~there])
+                ends.append(ends[-1][-1] + np.cumsum(np.bincount(row[other[~there]], minlength=len(texts))))
+            uncounted = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(rest).view(np.int64)))
+            columns = [batch["doc_id"], pa.array(np.concatenate(n)), pa.array(np.concatenate(total)), uncounted]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_probability", "uncounted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_probability double")
+    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_probability double, uncounted array<long>")
+    if len(held) >= held_words:  # rarer words may be left, whose counts stay distributed
+        scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
+        rare = words.filter(F.col("n") <= int(held["n"].min())).select("word", F.ln("n").alias("log"))
+        lacking = scored.select("row", F.explode("uncounted").alias("word")).join(rare, "word").groupBy("row").agg(F.sum("log").alias("log"))
+        scored = scored.join(lacking, "row", "left").withColumn("log_probability", F.col("log_probability") + F.coalesce("log", F.lit(0.0)))
+    scored = scored.select("doc_id", "n_words", "log_probability")
     mean = F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))
     return scored.withColumn("mean_log_probability", mean).withColumn("perplexity", F.exp(-F.col("mean_log_probability")))
 

@@ -128,6 +128,14 @@ def test_likelihood_prefers_the_usual_order(documents, odd_texts):
     assert pseudo_likelihood(documents([])).count() == 0
 
 
+def test_likelihood_counts_every_word(documents, words):
+    frequent = " ".join(sorted(set(words))[:450])
+    texts = ["zzzxxxzz", "xxxzzzxx"] + [frequent] * 60 + ["zzzxxxzz"] * 49
+    for held_words in (1 << 20, 449, 1):
+        found = {r.doc_id: r.log_probability for r in pseudo_likelihood(documents(texts), held_words).collect()}
+        assert len(found) == len(texts) and abs(found[0] - found[1] - np.log(50)) < 1e-6
+
+
 def test_digests_name_the_ids(documents):
     ids = ",".join(map(str, [1, 2, 3]))
     digest = documents(["x"]).select(F.sha2(F.concat_ws(",", F.array(*map(F.lit, [1, 2, 3])).cast("array<string>")), 256)).first()[0]
