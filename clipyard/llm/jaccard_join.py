@@ -166,9 +166,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
                 yield flush(held)
                 held = []
             batch = batch_
-            first = name not in seen and len(own) > 0
-            seen.add(name)
-            held.append((batch["doc_id"][i].as_py(), len(own), name, _prefix(own, percent, frequent.value).view(np.int64) if first else None))
+            doc_id = batch["doc_id"][i].as_py()
+            first = doc_id is not None and name not in seen and len(own) > 0
+            if first:
+                seen.add(name)
+            held.append((doc_id, len(own), name, _prefix(own, percent, frequent.value).view(np.int64) if first else None))
         if held:
             yield flush(held)
 

@@ -60,6 +60,8 @@ def test_jaccard_groups_of_odd_tables(documents, words):
     text = " ".join(words[:30])
     found = jaccard_components(documents([(None, text), (5, text), (5, text), (3, text), (9, None)])).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in found) == [(-1, None), (3, 3), (5, 3), (5, 3), (9, 9)]
+    near = documents([(None, text), (5, text), (6, f"{text} more")]).coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_components(near).collect()} == {None: None, 5: 5, 6: 5}
     assert jaccard_components(documents([])).count() == 0
 
 
