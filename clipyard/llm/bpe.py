@@ -216,13 +216,13 @@ def _tokenizer(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Row number and texts of runs of about SLICE_CHARS characters."""
+def slices(texts: pa.Array, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
+    """Row number and texts of runs of about ``limit`` characters."""
     first, held, chars = 0, [], 0
     for text in texts:
         held.append(text.as_py() or "")
         chars += len(held[-1])
-        if chars >= SLICE_CHARS:
+        if chars >= limit:
             yield first, held
             first, held, chars = first + len(held), [], 0
     if held:
@@ -242,7 +242,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            for first, texts in _slices(batch["text"]):
+            for first, texts in slices(batch["text"]):
                 ids = tokenizer.encode(texts)
                 ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
