@@ -12,19 +12,19 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipyard.tables import read_table
 
 #: How the tokenizer cuts text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a worker remembers; it then starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of remembered words, with about WORD_COST for the objects of each; a worker that holds more starts anew.
+REMEMBERED_BYTES, WORD_COST = 64 << 20, 250
 #: Characters split into words at once.
 SLICE_CHARS = 1 << 20
 
@@ -77,6 +77,7 @@ class ByteBpe:
         self.proposed = {p: i for p, i in self.ids.items() if len(p) == 1 or self.merge_exactly(p) == [i]}
         self.longest = max(map(len, self.proposed))
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def merge_exactly(self, word: bytes) -> list[int]:
         """Textbook BPE: apply the merge of lowest rank, leftmost first, until none is left."""
@@ -183,6 +184,7 @@ class ByteBpe:
             found[k] = self.merge_exactly(data[k])
         for w, f in zip(words, found, strict=True):
             self.words[w] = np.array(f, dtype=np.int32).tobytes()
+            self.held += WORD_COST + 4 * (len(w) + len(f))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as the bytes of 32-bit integers."""
@@ -192,8 +194,9 @@ class ByteBpe:
         else:  # special tokens stand between ordinary parts
             parts = [self.special_pattern.split(text) for text in texts]
             plans = [[x if i % 2 else split(x) for i, x in enumerate(part)] for part in parts]
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.words.clear()
+            self.held = 0
         new = set().union(*(words for plan in plans for words in plan[::2])).difference(self.words)
         if new:
             self.learn(list(new))
@@ -267,6 +270,28 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.mapInArrow(decode, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, text string")
 
 
+def digest_documents(docs: DataFrame, definition: str) -> DataFrame:
+    """Digests of every text's tokens, and of the text decoded from them.
+
+    Encodes as ``encode_documents`` does and decodes in the same task, so no tokens leave it. Returns ``doc_id`` (as
+    it came), ``n_tokens``, ``ids_sha256`` (of the ids, joined by commas) and ``decoded_sha256``.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(definition.value)
+        for batch in batches:
+            for first, texts in slices(batch["text"]):
+                ids = [np.frombuffer(x, dtype=np.int32) for x in tokenizer.encode(texts)]
+                named = [sha256(",".join(map(str, x.tolist())).encode()).hexdigest() for x in ids]
+                decoded = [sha256(tokenizer.decode(x).encode()).hexdigest() for x in ids]
+                columns = [batch["doc_id"].slice(first, len(texts)), pa.array([len(x) for x in ids], pa.int64()), pa.array(named), pa.array(decoded)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Tokens of every document, with digests of the ids and of the text decoded from them.
 
@@ -275,7 +300,4 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), definition)
-    encoded = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
-    decoded = decode_documents(encoded, definition)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return digest_documents(read_table(spark, tables_dir, "documents"), definition)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clipyard.llm.bpe import decode_documents, encode_documents
+from clipyard.llm.bpe import decode_documents, digest_documents, encode_documents
 from clipyard.llm.language_model import pseudo_likelihood
 from clipyard.llm.licenses import find_licenses
 from clipyard.llm.neighbours import nearest_neighbours
@@ -136,7 +136,14 @@ def test_likelihood_counts_every_word(documents, words):
         assert len(found) == len(texts) and abs(found[0] - found[1] - np.log(50)) < 1e-6
 
 
-def test_digests_name_the_ids(documents):
-    ids = ",".join(map(str, [1, 2, 3]))
-    digest = documents(["x"]).select(F.sha2(F.concat_ws(",", F.array(*map(F.lit, [1, 2, 3])).cast("array<string>")), 256)).first()[0]
-    assert digest == hashlib.sha256(ids.encode()).hexdigest()
+def test_digests_equal_those_of_the_tokenizer_library(documents, odd_texts, words):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = odd_texts + [" ".join(words[i : i + 40]) for i in range(0, 4000, 40)]
+    with open(path, encoding="utf-8") as file:
+        found = digest_documents(documents(texts), file.read()).collect()
+    library, digest = Tokenizer.from_file(path), lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((i, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
+    assert sorted(map(tuple, found)) == expected
