@@ -1,40 +1,16 @@
-"""Subword vocabularies: distributed BPE training, combined id spaces, encoding, decoding.
-
-BPE state is one row per (language, symbol sequence) with its word count. Each round is
-one Spark aggregation of adjacent pair counts; only the top candidates reach the driver.
-Several merges are taken in one round only when they provably equal the next merges of
-sequential BPE: their symbols are disjoint, each is strictly more frequent than every
-pair sharing a symbol with an earlier pick (which bounds every pair a merge can create),
-and no merged text already exists.
-"""
+"""Subword vocabularies: training, combined id spaces, encoding with piece scores, decoding."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, field
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipyard.operators.bpe_training import UNK, WORD_START, BpeModel, learn_merges
 from clipyard.operators.text_stats import characters
 
-log = logging.getLogger(__name__)
-
-UNK = "<unk>"
-WORD_START = "▁"  # U+2581, marks the start of a word
-
-
-@dataclass
-class LangState:
-    lang: str
-    size: int
-    vocab: list = field(default_factory=list)  # (piece, kind, left, right, frequency)
-    pieces: set = field(default_factory=set)
-    done: bool = False
-
 
 def initial_words(counts: DataFrame, coverage: DataFrame, langs: list[str]) -> DataFrame:
     """(lang, symbols, count): '▁' then each code point, uncovered ones as '<unk>'.
@@ -55,138 +31,34 @@ def initial_words(counts: DataFrame, coverage: DataFrame, langs: list[str]) -> D
     return words.groupBy("lang", "symbols").agg(F.sum("count").cast("long").alias("count"))
 
 
-def pair_counts(words: DataFrame) -> DataFrame:
-    """(lang, left, right, count) of adjacent symbol pairs, weighted, '<unk>' excluded."""
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("symbols") - 1, F.lit(1))),
-        lambda i: F.struct(F.element_at("symbols", i).alias("l"), F.element_at("symbols", i + 1).alias("r")),
-    )
-    exploded = words.filter(F.size("symbols") > 1).select("lang", "count", F.explode(pairs).alias("p"))
-    exploded = exploded.filter((F.col("p.l") != UNK) & (F.col("p.r") != UNK))
-    return exploded.groupBy("lang", F.col("p.l").alias("left"), F.col("p.r").alias("right")).agg(F.sum("count").alias("count"))
-
-
-def apply_merges(words: DataFrame, merges: dict[str, dict[tuple[str, str], str]]) -> DataFrame:
-    """Replace, left to right and without overlap, each taken pair by its joined symbol.
-
-    Pairs taken in one round never chain (no pair's left symbol is another's right), so a
-    single left-to-right pass gives the same symbols as applying them one after another.
-    """
-    if not any(merges.values()):
-        return words
-    per_lang = F.create_map(
-        *[
-            x
-            for lang, m in merges.items()
-            if m
-            for x in (F.lit(lang), F.create_map(*[y for (a, b), j in m.items() for y in (F.lit(f"{a}\u0000{b}"), F.lit(j))]))
-        ]
-    )
-    lookup = F.element_at(per_lang, F.col("lang"))
-    empty = F.array().cast("array<string>")
-
-    def step(out, s):
-        last = F.element_at(out, -1)
-        joined = F.element_at(lookup, F.concat(last, F.lit("\u0000"), s))
-        hit = (F.size(out) > 0) & joined.isNotNull()
-        return F.when(hit, F.concat(F.slice(out, 1, F.size(out) - 1), F.array(joined))).otherwise(F.concat(out, F.array(s)))
-
-    merged = F.when(lookup.isNull(), F.col("symbols")).otherwise(F.aggregate("symbols", empty, step))
-    return words.withColumn("symbols", merged)
-
-
-def choose_merges(state: LangState, ranked: list[tuple[str, str, int]], floor_count: int | None) -> list[tuple[str, str, int]]:
-    """Merges of one round: the top pair, then later pairs that sequential BPE would take next.
-
-    Merging (a, b) can change only pairs ending in a or starting with b, and every pair it
-    creates is bounded by one of those. A later pair is taken when no earlier pick changes
-    it and it is strictly more frequent than every changed pair (and than ``floor_count``,
-    the count of the first pair not fetched), so it is the exact next argmax.
-    ``ranked`` is sorted by (count desc, left, right).
-    """
-    taken: list[tuple[str, str, int]] = []
-    lefts: set[str] = set()
-    rights: set[str] = set()
-    new_texts: set[str] = set()
-    room = state.size - len(state.vocab)
-    for left, right, count in ranked:
-        if room <= 0:
-            break
-        joined = left + right
-        if taken:
-            changed = right in lefts or left in rights
-            if changed:
-                break
-            bound = max(
-                (c for a, b, c in ranked if (b in lefts or a in rights) and (a, b) not in {(x, y) for x, y, _ in taken}),
-                default=0,
-            )
-            if count <= bound or (floor_count is not None and count <= floor_count):
-                break
-            if joined in state.pieces or joined in new_texts or left == right:
-                break
-        taken.append((left, right, count))
-        lefts.add(left)
-        rights.add(right)
-        if joined not in state.pieces and joined not in new_texts:
-            room -= 1
-            new_texts.add(joined)
-        if joined in state.pieces or left == right:
-            break
-    return taken
-
+def learn_bpe(counts: DataFrame, coverage: DataFrame, sizes: dict[str, int], **options: int) -> dict[str, BpeModel]:
+    """One BPE model per language from (lang, word, count) and character coverage; ``options`` as in ``learn_merges``."""
+    langs = sorted(sizes)
+    alphabets: dict[str, set[str]] = {lang: set() for lang in langs}
+    for r in coverage.filter(F.col("covered") & F.col("lang").isin(*langs)).select("lang", "char").collect():
+        alphabets[r["lang"]].add(r["char"])
+    words = initial_words(counts, coverage, langs).checkpoint(eager=True)
+    return learn_merges(words, alphabets, sizes, **options)
 
-def train_bpe(counts: DataFrame, coverage: DataFrame, sizes: dict[str, int], top_n: int = 256,
-              checkpoint_every: int = 4) -> DataFrame:
-    """Learn one BPE vocabulary per language from (lang, word, count) and character coverage.
 
-    Returns (lang, piece_id, piece, kind, left, right, frequency): '<unk>' is id 0, then the
-    covered characters and '▁' by code point, then merges in order.
+def vocabulary_table(spark: SparkSession, models: dict[str, BpeModel]) -> DataFrame:
+    """(lang, piece_id, piece, kind, left, right, frequency): '<unk>' is id 0, then the covered
+    characters and '▁' by code point, then merges in order.
     """
-    spark = counts.sparkSession
-    langs = sorted(sizes)
-    states: dict[str, LangState] = {}
-    alphabet = coverage.filter(F.col("covered") & F.col("lang").isin(*langs)).select("lang", "char").collect()
-    for lang in langs:
-        st = LangState(lang, sizes[lang])
-        chars = sorted({r["char"] for r in alphabet if r["lang"] == lang} | {WORD_START})
-        st.vocab = [(UNK, "unk", None, None, None)] + [(c, "char", None, None, None) for c in chars]
-        st.pieces = {UNK, *chars}
-        st.done = len(st.vocab) >= st.size
-        states[lang] = st
-    words = initial_words(counts, coverage, langs).checkpoint(eager=True)
-    rounds = 0
-    rank = Window.partitionBy("lang").orderBy(F.col("count").desc(), F.col("left"), F.col("right"))
-    while not all(s.done for s in states.values()):
-        active = [lang for lang, s in states.items() if not s.done]
-        pc = pair_counts(words.filter(F.col("lang").isin(*active)))
-        top = pc.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") <= top_n + 1).collect()
-        merges: dict[str, dict[str, str]] = {}
-        for lang in active:
-            rows = sorted(((r["left"], r["right"], r["count"]) for r in top if r["lang"] == lang), key=lambda t: (-t[2], t[0], t[1]))
-            st = states[lang]
-            if not rows:
-                st.done = True
-                continue
-            floor_count = rows[top_n][2] if len(rows) > top_n else None
-            picked = choose_merges(st, rows[:top_n], floor_count)
-            st.rounds = getattr(st, "rounds", 0) + 1
-            merges[lang] = {(a, b): a + b for a, b, _ in picked}
-            for a, b, c in picked:
-                joined = a + b
-                if joined not in st.pieces:
-                    st.vocab.append((joined, "merge", a, b, int(c)))
-                    st.pieces.add(joined)
-            if len(st.vocab) >= st.size:
-                st.done = True
-        words = apply_merges(words, merges)
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            words = words.checkpoint(eager=True)
-    log.warning("BPE finished after %d rounds: %s", rounds, {k: len(v.vocab) for k, v in states.items()})
-    rows = [(lang, i, p, k, a, b, f) for lang, st in states.items() for i, (p, k, a, b, f) in enumerate(st.vocab)]
-    schema = "lang string, piece_id int, piece string, kind string, left string, right string, frequency long"
-    return spark.createDataFrame(rows, schema)
+    rows = []
+    for lang, model in models.items():
+        made: dict[str, tuple] = {}
+        for left, right, frequency in model.merges:
+            made.setdefault(left + right, (left, right, frequency))
+        for i, piece in enumerate(model.pieces):
+            kind = "unk" if i == 0 else "merge" if piece in made else "char"
+            rows.append((lang, i, piece, kind, *made.get(piece, (None, None, None))))
+    return spark.createDataFrame(rows, "lang string, piece_id int, piece string, kind string, left string, right string, frequency long")
+
+
+def train_bpe(counts: DataFrame, coverage: DataFrame, sizes: dict[str, int], **options: int) -> DataFrame:
+    """Learn one BPE vocabulary per language, as ``vocabulary_table`` shows it."""
+    return vocabulary_table(counts.sparkSession, learn_bpe(counts, coverage, sizes, **options))
 
 
 def aggregate_vocab(pieces: DataFrame, order: list[tuple[str, str]]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.functions.durations import e4
+from clipyard.functions.text import joined_words
 from clipyard.operators import text_stats, tokenizer
+from clipyard.operators.bpe_training import WORD_START, BpeModel, encode_trained, read_model, write_models
 from clipyard.session import new_run_dir, require_mounted
 from clipyard.tables import landed_utterances, read_table
 
@@ -16,22 +17,6 @@ IMPORTED_ORDER = [("en_1024", "en"), ("hi_256", "hi")]
 BPE_SIZES = {"en": 1024, "hi": 256}
 
 
-def _write_vocab_files(vocab_rows: list, out: str) -> None:
-    """tokenizer files per language: vocab.txt (piece per line, by id) and merges.txt."""
-    out = require_mounted(out)
-    by_lang: dict[str, list] = {}
-    for r in vocab_rows:
-        by_lang.setdefault(r["lang"], []).append(r)
-    for lang, rows in by_lang.items():
-        folder = os.path.join(out, f"tokenizer_{lang}")
-        os.makedirs(folder, exist_ok=True)
-        rows.sort(key=lambda r: r["piece_id"])
-        with open(os.path.join(folder, "vocab.txt"), "w", encoding="utf-8") as fh:
-            fh.writelines(f"{r['piece']}\n" for r in rows)
-        with open(os.path.join(folder, "merges.txt"), "w", encoding="utf-8") as fh:
-            fh.writelines(f"{r['left']} {r['right']}\n" for r in rows if r["kind"] == "merge")
-
-
 def aggregate_vocab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """English then Hindi imported vocabularies in one id space, written as a table."""
     pieces = read_table(spark, tables_dir, "tokenizer_pieces")
@@ -56,13 +41,76 @@ def _training_inputs(spark, tables_dir, split=None):
     return counts, text_stats.character_coverage(counts, 0.99)
 
 
+def _train(spark, tables_dir, out, split=None) -> dict[str, BpeModel]:
+    """Learn a model per language and write its tokenizer files."""
+    counts, coverage = _training_inputs(spark, tables_dir, split)
+    models = tokenizer.learn_bpe(counts.checkpoint(eager=True), coverage, BPE_SIZES)
+    write_models(models, require_mounted(out))
+    return models
+
+
 def train_bpe(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """BPE per language ('en' 1,024 pieces, 'hi' 256) over the corpus words; files written per language."""
-    counts, coverage = _training_inputs(spark, tables_dir)
-    vocab = tokenizer.train_bpe(counts.checkpoint(eager=True), coverage, BPE_SIZES)
-    out = output_dir or new_run_dir(spark, "train_bpe")
-    _write_vocab_files(vocab.collect(), out)
-    return vocab
+    return tokenizer.vocabulary_table(spark, _train(spark, tables_dir, output_dir or new_run_dir(spark, "train_bpe")))
+
+
+def tokenize_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every transcript as the trainer needs it: token ids of the corpus's own tokenizers, English ids before Hindi ones.
+
+    Reads the tokenizer files in ``tokenizer_dir`` (as ``train_bpe`` writes them), or trains them first. Tags must be
+    exactly 'en' or 'hi'; other rows have null tokens.
+    """
+    if tokenizer_dir is None:
+        tokenizer_dir = new_run_dir(spark, "tokenize_corpus")
+        _train(spark, tables_dir, tokenizer_dir)
+    models = [read_model(require_mounted(tokenizer_dir), lang) for lang in BPE_SIZES]
+    rows = landed_utterances(spark, tables_dir, "lang", "text")
+    return encode_trained(rows, models).select("utt_id", "lang", "token_ids", "unknown")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Do the trained tokenizers give back the words that they encoded? Counts per language tag."""
+    if tokenizer_dir is None:
+        tokenizer_dir = new_run_dir(spark, "bpe_round_trip")
+        _train(spark, tables_dir, tokenizer_dir)
+    models = [read_model(require_mounted(tokenizer_dir), lang) for lang in BPE_SIZES]
+    rows = encode_trained(landed_utterances(spark, tables_dir, "lang", "text"), models)
+    pieces = F.array(*[F.lit(p) for m in models for p in m.pieces])
+    spelled = F.array_join(F.transform("token_ids", lambda i: F.element_at(pieces, i + 1)), "")
+    decoded = F.regexp_replace(F.replace(spelled, F.lit(WORD_START), F.lit(" ")), "^ ", "")
+    covered = F.col("unknown") == 0
+    count = lambda c: F.sum(c.cast("long"))
+    return rows.groupBy("lang").agg(
+        F.count("*").alias("utterances"),
+        count(covered).alias("covered"),
+        count(covered & (decoded == joined_words("text"))).alias("round_tripped"),
+        count(F.when(F.col("token_ids").isNotNull(), F.size("token_ids"))).alias("tokens"),
+        count(F.col("unknown")).alias("unknown_tokens"),
+    )
+
+
+def ctc_infeasible_utterances(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, shortest: float = 0.1, longest: float = 16.7, subsampling: int = 8
+) -> DataFrame:
+    """Training utterances whose tokens don't fit into the encoder's frames, so that CTC can't align them.
+
+    An alignment needs a frame for each token and a blank between equal neighbours. The encoder makes one frame
+    of ``subsampling`` feature frames, which begin every 10 ms.
+    """
+    rows = landed_utterances(spark, tables_dir, "split", "duration").filter(F.col("split") == "train")
+    rows = rows.filter(F.col("duration").between(shortest, longest)).select("utt_id", "duration")
+    tokens = tokenize_corpus(spark, tables_dir, tokenizer_dir).filter("token_ids is not null")
+    repeats = F.expr("size(filter(token_ids, (x, i) -> i > 0 and x = token_ids[i - 1]))")
+    feature_frames = 1 + F.floor(e4("duration") / 100)
+    rows = tokens.join(rows, "utt_id").select(
+        "utt_id",
+        "lang",
+        "duration",
+        F.size("token_ids").alias("tokens"),
+        (F.size("token_ids") + repeats).alias("needed"),
+        F.ceil(feature_frames / subsampling).cast("int").alias("frames"),
+    )
+    return rows.filter("needed > frames")
 
 
 def _combined_vocab(spark, tables_dir):
@@ -111,15 +159,14 @@ def build_tokenizers(spark: SparkSession, tables_dir: str, output_dir: str | Non
     The trained vocabularies follow the imported ones in the id space (English imported,
     Hindi imported, then trained English, trained Hindi), so imported ids do not move.
     """
-    counts, coverage = _training_inputs(spark, tables_dir, split="train")
-    trained = tokenizer.train_bpe(counts.checkpoint(eager=True), coverage, BPE_SIZES)
     out = output_dir or new_run_dir(spark, "build_tokenizers")
-    _write_vocab_files(trained.collect(), out)
+    trained = tokenizer.vocabulary_table(spark, _train(spark, tables_dir, out, split="train"))
     imported = read_table(spark, tables_dir, "tokenizer_pieces").select("tokenizer", "lang", "piece_id", "piece")
     mine = trained.select(F.concat(F.lit("trained_"), F.col("lang")).alias("tokenizer"), "lang", "piece_id", "piece")
     order = IMPORTED_ORDER + [(f"trained_{lang}", lang) for lang in sorted(BPE_SIZES)]
     combined = tokenizer.aggregate_vocab(imported.unionByName(mine), order)
-    origin = F.when(F.col("global_id") < 1280, "imported").otherwise("trained")
+    first_trained = imported.filter(F.col("tokenizer").isin(*[name for name, _ in IMPORTED_ORDER])).count()
+    origin = F.when(F.col("global_id") < first_trained, "imported").otherwise("trained")
     combined = combined.withColumn("origin", origin)
     combined.write.mode("errorifexists").parquet(f"{out}/vocabulary")
     return spark.read.parquet(f"{out}/vocabulary")

@@ -45,7 +45,7 @@ def test_bpe_matches_textbook_with_ties_and_unknowns(spark):
     df = spark.createDataFrame(rows, "utt_id long, lang string, text string")
     counts = text_stats.word_counts(df)
     coverage = text_stats.character_coverage(counts, 0.97)
-    vocab = tokenizer.train_bpe(counts, coverage, {"en": 40}, top_n=4).collect()
+    vocab = tokenizer.train_bpe(counts, coverage, {"en": 40}, sampled=3, guesses=4).collect()
     mine = [r.piece for r in sorted(vocab, key=lambda r: r.piece_id)]
     wc = {r.word: r["count"] for r in counts.collect()}
     covered = {r.char for r in coverage.collect() if r.covered}

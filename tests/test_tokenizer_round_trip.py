@@ -19,6 +19,11 @@ def test_decode_inverts_encode_for_covered_text(spark, sf001):
 
 def test_global_ids_stay_in_the_language_range(spark, sf001):
     enc = tokenizers.encode_text(spark, sf001).collect()
+    without = [r for r in enc if r.lang not in ("en", "hi")]
+    assert without and all(r.token_ids is r.n_tokens is r.n_unknown is None and r.reason for r in without)
     for r in enc:
+        if r.lang not in ("en", "hi"):
+            continue
+        assert r.reason is None and r.n_tokens == len(r.token_ids)
         lo, hi = (0, 1024) if r.lang == "en" else (1024, 1280)
         assert all(lo <= i < hi for i in r.token_ids)
