@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators import batching, scoring
+from clipyard.operators.significance import compare_with_best
 from clipyard.functions.text import words
 from clipyard.plans.sql_parts import edit_distance
 from clipyard.plans.sql_parts import words as sql_words
@@ -80,6 +81,13 @@ SELECT rank, checkpoint, wer, word_errors, ref_words FROM o WHERE rank <= 5
 """
 
 
+def checkpoint_significance(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Does the best checkpoint of each evaluation set really beat the others, or was it lucky with the utterances?"""
+    predictions = read_table(spark, tables_dir, "predictions")
+    found = compare_with_best(scoring.utterance_error_rates(predictions, chars=False), seed=seed)
+    return found.select("eval_set", "checkpoint", F.col("best").alias("best_checkpoint"), "utterances", "wer", "best_wer", "better_share")
+
+
 def checkpoint_wer_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.wer_trend(_checkpoint_rates(spark, tables_dir))
 
