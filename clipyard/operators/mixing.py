@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.durations import E4_PER_HOUR, e4
@@ -19,6 +19,10 @@ from clipyard.functions.hashing import seeded_hash
 from clipyard.operators.ordering import dense_ordinals
 
 
+#: Passes over a row that one task turns into draws.
+PASSES = 1000
+
+
 class MixError(ValueError):
     """A mix that cannot be drawn: bad weights, or a source with a quota and no rows."""
 
@@ -75,11 +79,28 @@ def _quotas_for(rows_df: DataFrame, mix: DataFrame, n: int | None) -> list[Sourc
     return mix_quotas(weights, counts, n)
 
 
+def _drawn_before(quotas: list[SourceQuota]) -> Column:
+    """How many draws come before the one of ``source`` with the key ``_key``, from the quotas alone.
+
+    The draws of a source have the keys (j + 0.5) / p. Their number below a key follows by division, and the
+    neighbours of that estimate are compared exactly as a sort would compare them.
+    """
+    total = F.lit(0).cast("long")
+    for q in quotas:
+        if q.quota > 0:
+            estimate = F.floor(F.col("_key") * q.p)
+            earlier = lambda j, q=q: ((j + 0.5) / F.lit(q.p) < F.col("_key")) | (((j + 0.5) / F.lit(q.p) == F.col("_key")) & (F.lit(q.source) < F.col("source")))
+            below = estimate - 1 + sum((earlier(estimate + k).cast("long") for k in (-1, 0, 1)), F.lit(0).cast("long"))
+            total += F.greatest(F.lit(0).cast("long"), F.least(below, F.lit(q.quota).cast("long")))
+    return total
+
+
 def weighted_mix(rows: DataFrame, mix: DataFrame, n: int | None = None, seed: int = 42) -> DataFrame:
     """Draw n rows over the mix sources in weight ratio; small sources repeat in passes.
 
-    ``rows`` holds (source, utt_id), one row per utterance. Each row is expanded only into
-    its own draws, so the work is proportional to n, and no source is gathered in one task.
+    ``rows`` holds (source, utt_id), one row per utterance, and columns that its draws keep. Each row is expanded only into
+    its own draws, so the work is proportional to n, and no source is gathered in one task. A
+    draw's place in the mix is computed from the quotas, without sorting the draws.
     """
     quotas = _quotas_for(rows, mix, n)
     spark = rows.sparkSession
@@ -94,13 +115,27 @@ def weighted_mix(rows: DataFrame, mix: DataFrame, n: int | None = None, seed: in
     joined = ranked.join(F.broadcast(plan), "source")
     # row r is drawn on passes 0 .. ceil((quota - r) / m) - 1
     passes = F.ceil((F.col("quota") - F.col("_r")) / F.col("m")).cast("int")
-    draws = joined.filter(F.col("_r") < F.col("quota")).select(
-        "source", "utt_id", "p", "m", "_r", F.explode(F.sequence(F.lit(0), passes - 1)).alias("pass")
-    )
-    draws = draws.withColumn("_j", F.col("pass") * F.col("m") + F.col("_r"))
-    draws = draws.withColumn("_key", (F.col("_j") + 0.5) / F.col("p"))
-    ordered = dense_ordinals(draws, ["_key", "source"], name="draw_id")
-    return ordered.select("draw_id", "source", "utt_id", F.col("pass").cast("int"))
+    # the passes of a small source are dealt to many tasks before they become rows
+    kept = [c for c in rows.columns if c not in ("source", "utt_id")]
+    blocks = joined.filter(F.col("_r") < F.col("quota")).withColumn("_last", passes - 1)
+    blocks = blocks.withColumn("_from", F.explode(F.sequence(F.lit(0), "_last", F.lit(PASSES)))).repartition("source", "_r", "_from")
+    upto = F.least(F.col("_from") + (PASSES - 1), F.col("_last"))
+    draws = blocks.select("source", "utt_id", "p", "m", "_r", *kept, F.explode(F.sequence("_from", upto)).alias("pass"))
+    draws = draws.withColumn("_key", (F.col("pass") * F.col("m") + F.col("_r") + 0.5) / F.col("p"))
+    return draws.select(_drawn_before(quotas).alias("draw_id"), "source", "utt_id", F.col("pass").cast("int"), *kept)
+
+
+def hours_by_pass(rows: DataFrame, mix: DataFrame, n: int | None = None, seed: int = 42) -> DataFrame:
+    """What ``weighted_mix`` draws from each source in each pass: draws, whether they are all rows, and hours.
+
+    ``rows`` also has ``duration``; null durations add nothing.
+    """
+    quotas = [(q.source, q.p, q.rows) for q in _quotas_for(rows, mix, n)]
+    draws = weighted_mix(rows.select("source", "utt_id", "duration"), mix, n, seed)
+    passes = draws.groupBy("source", "pass").agg(F.count("*").alias("draws"), F.coalesce(F.sum(e4("duration")), F.lit(0)).alias("_e4"))
+    sources = rows.sparkSession.createDataFrame(quotas, "source string, p double, rows long")
+    passes = passes.join(F.broadcast(sources), "source")
+    return passes.select("source", "pass", "p", "draws", (F.col("draws") == F.col("rows")).alias("complete"), (F.col("_e4") / E4_PER_HOUR).alias("hours"))
 
 
 def repeat_factors(rows: DataFrame, mix: DataFrame, n: int | None = None) -> DataFrame:

@@ -148,6 +148,11 @@ def weighted_mix(spark: SparkSession, tables_dir: str, n: int | None = None, see
     return mixing.weighted_mix(_mix_rows(spark, tables_dir).select("source", "utt_id"), read_table(spark, tables_dir, "mix_sources"), n, seed)
 
 
+def mix_hours_by_pass(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """How many hours does the mix draw from each source in each pass, next to its weight by count?"""
+    return mixing.hours_by_pass(_mix_rows(spark, tables_dir), read_table(spark, tables_dir, "mix_sources"), None, seed)
+
+
 def mix_repeat_factors(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     return mixing.repeat_factors(_mix_rows(spark, tables_dir), read_table(spark, tables_dir, "mix_sources"), n)
 
@@ -216,9 +221,8 @@ def build_training_plan(
     edges, sizes = _plan(spark, tables_dir, plan)
     rows = filtering.filter_duration(_mix_rows(spark, tables_dir), min_duration, max_duration)
     mix = read_table(spark, tables_dir, "mix_sources")
-    draws = mixing.weighted_mix(rows.select("source", "utt_id"), mix, None, seed)
-    with_duration = draws.join(rows.select("source", "utt_id", "duration"), ["source", "utt_id"])
-    bucketed = batching.assign_buckets(with_duration, edges, sizes)
+    draws = mixing.weighted_mix(rows.select("source", "utt_id", "duration"), mix, None, seed)
+    bucketed = batching.assign_buckets(draws, edges, sizes)
     batches = batching.bucket_batches(bucketed.select("draw_id", "bucket", "batch_size", "source", "utt_id", "pass", "duration"), seed, key="draw_id")
     ranks = batching.distribute_batches(batches, world_size, num_workers, limit_batches)
     return batches.join(ranks, "batch_id").select(
