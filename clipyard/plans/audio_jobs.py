@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.durations import in_duration_range
 from clipyard.operators import audio
-from clipyard.operators.ordering import assign_shards, dense_ordinals, shuffle_corpus
-from clipyard.session import new_run_dir, require_mounted
-from clipyard.sources import audio_files, corpus, tarred, versioned
+from clipyard.operators.numbering import numbered, row_numbers
+from clipyard.operators.ordering import assign_shards, shuffle_corpus
+from clipyard.session import checkpoint_dir, new_run_dir, require_mounted
+from clipyard.sources import audio_files, corpus, tarred
 from clipyard.sources.manifest import manifest_json
 from clipyard.tables import landed_utterances, read_table
 
@@ -56,20 +57,21 @@ def audio_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     corpus.check_request(corpus_name, split, lang)
-    root = require_mounted(output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}"))
+    root = require_mounted(output_dir or new_run_dir(spark, f"prepare_corpus/{corpus_name}/{split}")).rstrip("/")
     if not os.path.isabs(root):
         raise ValueError("output folder must be absolute")
-    out = versioned.next_version(root)
-    os.makedirs(out)
+    new = f"{root}.new-{uuid.uuid4().hex[:12]}"
+    os.makedirs(new)
     rows = corpus.read_corpus_split(read_table(spark, tables_dir, "raw_clips"), corpus_name, split, with_order=True)
-    ranked = dense_ordinals(rows, ["_file", "_row"], name="ordinal").drop("_file", "_row")
-    written = audio_files.write_wavs(ranked, out, on_error=on_error).withColumn("lang", F.lit(lang))
+    ranked = numbered(rows, row_numbers(rows.select("_file", "_row"), ordinal=F.lit(True)))
+    written = audio_files.write_wavs(ranked, new, on_error=on_error, final_dir=root).withColumn("lang", F.lit(lang))
+    checkpoint_dir(spark)
     written = written.checkpoint(eager=True)  # the file writes happen here, once
     good = written.filter(F.col("error").isNull())
-    staging = os.path.join(out, f"_manifest_{uuid.uuid4().hex[:8]}")
+    staging = os.path.join(new, f"_manifest_{uuid.uuid4().hex[:8]}")
     good.orderBy("ordinal").select(manifest_json().alias("value")).coalesce(1).write.option("compression", "none").text(staging)
     parts = sorted(p for p in os.listdir(staging) if p.startswith("part-"))
-    final = os.path.join(out, f"{lang}_manifest.json")
+    final = os.path.join(new, f"{lang}_manifest.json")
     if parts:
         os.replace(os.path.join(staging, parts[0]), final)
     else:
@@ -78,11 +80,11 @@ def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     n_good = good.count()
     n_bad = written.count() - n_good
     if on_error == "keep":
-        written.filter(F.col("error").isNotNull()).select("ordinal", "path", "text", "error").write.mode("errorifexists").parquet(
-            os.path.join(out, "rejected")
-        )
-    versioned.make_current(out)
-    log.warning("prepared %s/%s into %s: %d rows written, %d rejected", corpus_name, split, out, n_good, n_bad)
+        written.filter(F.col("error").isNotNull()).select("ordinal", "path", "text", "error").write.parquet(os.path.join(new, "rejected"))
+    if os.path.isdir(root) and os.listdir(root):
+        os.rename(root, f"{root}.replaced-{uuid.uuid4().hex[:12]}")
+    os.rename(new, root)
+    log.warning("prepared %s/%s into %s: %d rows written, %d rejected", corpus_name, split, root, n_good, n_bad)
     return written
 
 
@@ -90,8 +92,9 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, corpus_name: str = "leh
                    output_dir: str | None = None) -> DataFrame:
     """Raw split → dense ordinals → one PCM-16 WAV per clip → JSON Lines manifest.
 
-    Any bad clip fails the job before a manifest is written. Each run writes a new version below
-    the output folder and makes it the current one when it is complete.
+    Any bad clip fails the job before a manifest is written. A run is written beside the output folder and takes
+    its place when it is complete, so a rerun gives the same paths and no file of an earlier run is left among
+    them. What the folder held before stays beside it, as ``<folder>.replaced-<id>``.
     """
     written = _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, "fail")
     return written.select("ordinal", "audio_filepath", "duration", "text", "lang")

@@ -31,15 +31,17 @@ def test_preparing_again_leaves_only_the_new_files(spark, small, scratch):
     smaller, out = f"{scratch}/smaller", f"{scratch}/out"
     clips = read_table(spark, small, "raw_clips").filter("corpus = 'kathan' and split = 'train'")
     clips.limit(3).write.parquet(f"{smaller}/raw_clips.parquet")
-    for tables in (small, smaller):
+    paths = []
+    for tables in (small, small, smaller):
         rows = audio_jobs.prepare_corpus_keep_errors(spark, tables, output_dir=out).collect()
         good = sorted((r for r in rows if r.error is None), key=lambda r: r.ordinal)
-        current = versioned.current_version(out)
-        assert sorted(f for f in os.listdir(current) if f.endswith(".wav")) == [f"{r.ordinal:06d}.wav" for r in good]
-        with open(f"{current}/hi_manifest.json", encoding="utf-8") as file:
+        paths.append([r.audio_filepath for r in good])
+        assert paths[-1] == [f"{out}/{r.ordinal:06d}.wav" for r in good]
+        assert sorted(f for f in os.listdir(out) if f.endswith(".wav")) == [f"{r.ordinal:06d}.wav" for r in good]
+        with open(f"{out}/hi_manifest.json", encoding="utf-8") as file:
             assert [json.loads(line)["audio_filepath"] for line in file] == [r.audio_filepath for r in good]
-        assert spark.read.parquet(f"{current}/rejected").count() == len(rows) - len(good)
-    assert len(rows) == 3
+        assert spark.read.parquet(f"{out}/rejected").count() == len(rows) - len(good)
+    assert len(rows) == 3 and paths[0] == paths[1]
 
 
 def test_clips_keep_source_order_over_files(spark, small, scratch):
