@@ -67,6 +67,12 @@ def _fourier(x: np.ndarray) -> np.ndarray:
     return np.concatenate((np.cos(x @ lines + shift) * np.sqrt(2 / FEATURES), np.ones((len(x), 1))), axis=1)
 
 
+def learnable(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2) -> DataFrame:
+    """``docs`` that the classifier may learn from, with their label as ``y``; nulls and the held-out fold are left out."""
+    known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality").cast("double")).alias("y"))
+    return docs.filter(~held_out("doc_id", folds, fold)).join(known, "doc_id")
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2) -> DataFrame:
     """Score every text of ``docs`` (``doc_id`` bigint, ``text``) for quality.
 
@@ -75,7 +81,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``score`` (0 to 1, the calibrated
     probability of label 1) and ``predicted`` (1 from a score of 0.7). Null texts count as empty
-    ones, which are scored too. Null labels are ignored. Without any label the score is 0.5.
+    ones, which are scored too. Null labels are ignored. Where labels are so few that none can be
+    kept out of the fit, it is calibrated on its own rows. Without any label the score is 0.5.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +93,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = cut_lineage(docs.mapInArrow(describe, "doc_id long, x array<double>"))
-    known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality").cast("double")).alias("y"))
-    known = described.filter(~held_out("doc_id", folds, fold)).join(known, "doc_id")
-    known = cut_lineage(known.select("x", "y", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("spare")))
+    known = cut_lineage(learnable(described, labels, folds, fold).select("x", "y", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("spare")))
 
     def moments(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(2 * N_STATISTICS + 1)
@@ -124,6 +129,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
         return total.ravel()
 
     good, rows = summed(known.filter("spare").select("x", "y"), compare, 2 * len(edges) + 2).reshape(2, -1)
+    if not rows.any():  # too few labels to keep some out of the fit
+        good, rows = summed(known.select("x", "y"), compare, 2 * len(edges) + 2).reshape(2, -1)
     middle, seen = np.append(edges, edges[-1]), rows > 0
     at, share = isotonic(middle[seen], good[seen], rows[seen]) if seen.any() else (np.zeros(1), np.full(1, 0.5))
 
