@@ -42,32 +42,39 @@ def edit_table(ref: list, hyp: list) -> np.ndarray:
     return table
 
 
-def align(ref: list, hyp: list) -> tuple[int, int, int, list[int]]:
-    """Substitutions, deletions, insertions and the status of each reference word.
+def heard_positions(ref: list, hyp: list) -> list[int | None]:
+    """For each reference word, the hypothesis word that it is aligned with; None where it is deleted.
 
     Backtracking from the end prefers, among optimal moves, match, then substitution,
     then deletion, then insertion.
     """
     table = edit_table(ref, hyp)
     i, j = len(ref), len(hyp)
-    status = [MATCH] * len(ref)
-    sub = dele = ins = 0
+    heard: list[int | None] = [None] * len(ref)
     while i > 0 or j > 0:
         here = table[i, j]
-        if i > 0 and j > 0 and ref[i - 1] == hyp[j - 1] and here == table[i - 1, j - 1]:
-            i, j = i - 1, j - 1
-        elif i > 0 and j > 0 and here == table[i - 1, j - 1] + 1:
-            sub += 1
-            status[i - 1] = SUBSTITUTION
+        if i > 0 and j > 0 and here == table[i - 1, j - 1] + (ref[i - 1] != hyp[j - 1]):
+            heard[i - 1] = j - 1
             i, j = i - 1, j - 1
         elif i > 0 and here == table[i - 1, j] + 1:
-            dele += 1
-            status[i - 1] = DELETION
             i -= 1
         else:
-            ins += 1
             j -= 1
-    return sub, dele, ins, status
+    return heard
+
+
+def align(ref: list, hyp: list) -> tuple[int, int, int, list[int]]:
+    """Substitutions, deletions, insertions and the status of each reference word."""
+    heard = heard_positions(ref, hyp)
+    status = [DELETION if at is None else MATCH if hyp[at] == word else SUBSTITUTION for word, at in zip(ref, heard)]
+    deleted = status.count(DELETION)
+    return status.count(SUBSTITUTION), deleted, len(hyp) - (len(ref) - deleted), status
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def heard_words(ref_words: pd.Series, hyp_words: pd.Series) -> pd.Series:
+    """For each reference word, the hypothesis word aligned with it, or null where it is deleted."""
+    return pd.Series([[None if at is None else h[at] for at in heard_positions(list(r), list(h))] for r, h in zip(ref_words, hyp_words)])
 
 
 @F.pandas_udf(ALIGNMENT_TYPE)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.durations import e4
 from clipyard.functions.hashing import seeded_hash
+from clipyard.functions.joins import broadcast_if_small
 from clipyard.operators.ordering import dense_ordinals
 
 
@@ -120,6 +121,13 @@ def size_bucket_batches(df: DataFrame, budget_seconds: float, power_of_two: bool
     return per.select("bucket", "utterances", "max_duration", size.cast("int").alias("batch_size"))
 
 
+def batch_counts(df: DataFrame, drop_last: bool = False) -> DataFrame:
+    """Number of batches (``batches``) that each bucket's rows make, without cutting them."""
+    per = df.filter(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.count(F.lit(1)).alias("_n"), F.first("batch_size").alias("_b"))
+    share = F.col("_n") / F.col("_b")
+    return per.select("bucket", (F.floor(share) if drop_last else F.ceil(share)).cast("long").alias("batches"))
+
+
 def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False, key: str = "utt_id") -> DataFrame:
     """Cut each bucket into batches of its size in a seeded order, then number the batches.
 
@@ -129,14 +137,12 @@ def bucket_batches(df: DataFrame, seed: int = 42, drop_last: bool = False, key:
     rows = df.filter(F.col("bucket").isNotNull()).withColumn("_h", seeded_hash(seed, "member", key))
     ranked = dense_ordinals(rows, ["_h", key], within=["bucket"], name="_rank")
     ranked = ranked.withColumn("_k", F.floor(F.col("_rank") / F.col("batch_size")).cast("long"))
-    if drop_last:
-        full = ranked.groupBy("bucket", "_k").agg(F.count(F.lit(1)).alias("_n"), F.first("batch_size").alias("_b"))
-        full = full.filter(F.col("_n") == F.col("_b")).select("bucket", "_k")
-        ranked = ranked.join(full, ["bucket", "_k"], "left_semi")
-    batches = ranked.select("bucket", "_k").distinct().withColumn("_bh", seeded_hash(seed, "batch", "bucket", "_k"))
+    # which batches there are follows from the buckets' sizes; rows of a dropped one find no number
+    batches = batch_counts(ranked, drop_last).filter("batches > 0").select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("batches") - 1)).alias("_k"))
+    batches = batches.withColumn("_bh", seeded_hash(seed, "batch", "bucket", "_k"))
     numbered = dense_ordinals(batches, ["_bh", "bucket", "_k"], name="batch_id").select("bucket", "_k", "batch_id")
     extra = [c for c in df.columns if c not in (key, "bucket", "batch_size")]
-    return ranked.join(numbered, ["bucket", "_k"]).select(key, "bucket", "batch_id", "batch_size", *extra)
+    return ranked.join(broadcast_if_small(numbered), ["bucket", "_k"]).select(key, "bucket", "batch_id", "batch_size", *extra)
 
 
 def fixed_batches(df: DataFrame, batch_size: int = 32, shuffle=False, seed: int = 42, by: str | None = None) -> DataFrame:
@@ -161,17 +167,20 @@ def fixed_batches(df: DataFrame, batch_size: int = 32, shuffle=False, seed: int
 def distribute_batches(
     batches: DataFrame, world_size: int = 8, num_workers: int = 2, limit_batches: int | None = None
 ) -> DataFrame:
-    """Spread batch ids over ranks and loader workers; drop an incomplete last step and steps past the cap."""
-    ids = batches.select("batch_id").distinct()
-    k = ids.count()  # one number; batch ids are dense, so the plan depends only on k
-    steps = k // world_size
+    """Spread batch ids over ranks and loader workers; drop an incomplete last step and steps past the cap.
+
+    ``batches`` has dense ``batch_id``s from 0, or ``batches`` per bucket as ``batch_counts`` gives them: the plan
+    depends on their number alone.
+    """
+    total = F.sum("batches") if "batches" in batches.columns else F.max("batch_id") + 1
+    steps = (batches.agg(total).first()[0] or 0) // world_size
     if limit_batches is not None:
         steps = min(steps, limit_batches)
-    return ids.filter(F.col("batch_id") < steps * world_size).select(
-        "batch_id",
-        F.pmod(F.col("batch_id"), F.lit(world_size)).cast("int").alias("rank"),
-        F.floor(F.col("batch_id") / world_size).cast("long").alias("step"),
-        F.pmod(F.floor(F.col("batch_id") / world_size), F.lit(num_workers)).cast("int").alias("worker"),
+    return batches.sparkSession.range(steps * world_size).select(
+        F.col("id").alias("batch_id"),
+        F.pmod(F.col("id"), F.lit(world_size)).cast("int").alias("rank"),
+        F.floor(F.col("id") / world_size).cast("long").alias("step"),
+        F.pmod(F.floor(F.col("id") / world_size), F.lit(num_workers)).cast("int").alias("worker"),
     )
 
 

@@ -227,6 +227,17 @@ def learn_merges(words: DataFrame, alphabets: dict[str, set[str]], sizes: dict[s
     return models
 
 
+def shortened(model: BpeModel, size: int) -> BpeModel:
+    """The model that training for a smaller vocabulary would have given: it stops with the merge that fills it."""
+    known, merges = set(model.pieces) - {left + right for left, right, _ in model.merges}, []
+    for left, right, frequency in model.merges:
+        if len(known) >= size:
+            break
+        merges.append((left, right, frequency))
+        known.add(left + right)
+    return BpeModel(model.lang, model.pieces[: len(known)], merges)
+
+
 def write_models(models: dict[str, BpeModel], folder: str) -> None:
     """``tokenizer_<lang>/vocab.txt`` (a piece per line, by id) and ``merges.txt`` (two symbols per line, in order)."""
     for lang, model in models.items():

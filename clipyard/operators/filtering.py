@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clipyard.functions.durations import e4, in_duration_range
-from clipyard.functions.text import is_blank
+from clipyard.functions.text import WHITE_SPACE_RUN, is_blank, words
 
 KNOWN_LANGS = ("hi", "en")
 
@@ -62,20 +66,47 @@ def split_leakage(df: DataFrame, eval_splits=("valid", "test"), train_split: str
     )
 
 
+def _letters(text) -> tuple[Column, Column]:
+    """Numbers of Devanagari code points and of Latin letters."""
+    count = lambda others: F.length(F.regexp_replace(text, others, "")).cast("int")
+    return count(r"[^\x{0900}-\x{097F}]"), count(r"[^A-Za-z]")
+
+
+def _script(deva, latin) -> Column:
+    """The language of the script that most letters are in; null for a tie."""
+    return F.when(deva > latin, "hi").when(latin > deva, "en")
+
+
+@F.pandas_udf(T.StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Unicode normal form C, for which Spark has no function."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def repair_manifest(df: DataFrame, min_duration: float = 0.1, max_duration: float = 20.0) -> DataFrame:
+    """Repair ``text`` and ``lang``, and say in ``reject`` why a row can't be used (null if it can).
+
+    Text is composed and single-spaced, without zero-width joiners at the start of words. Tags are trimmed and
+    lower-cased, three-letter ones shortened; where that gives no known language, the script of the text decides.
+    The first reason counts: 'duration' (null or out of range), 'text' (no words), 'lang' (unknown).
+    """
+    cleaned = F.transform(words(composed("text")), lambda w: F.regexp_replace(w, "^\u200d+", ""))
+    text = F.when(F.col("text").isNotNull(), F.array_join(F.filter(cleaned, lambda w: w != ""), " "))
+    tag = F.lower(F.regexp_replace("lang", f"^{WHITE_SPACE_RUN}|{WHITE_SPACE_RUN}$", ""))
+    tag = F.when(tag == "hin", "hi").when(tag == "eng", "en").otherwise(tag)
+    repaired = df.withColumn("text", text)
+    repaired = repaired.withColumn("lang", F.when(tag.isin(*KNOWN_LANGS), tag).otherwise(_script(*_letters(F.col("text")))))
+    usable = in_duration_range("duration", min_duration, max_duration)
+    reject = F.when(~usable, "duration").when(F.coalesce(F.col("text"), F.lit("")) == "", "text").when(F.col("lang").isNull(), "lang")
+    return repaired.withColumn("reject", reject)
+
+
 def lang_script_mismatch(df: DataFrame) -> DataFrame:
     """Rows whose trimmed, lower-cased lang differs from the majority script of the text."""
     text = F.col("text")
-    deva = F.length(F.regexp_replace(text, r"[^\x{0900}-\x{097F}]", "")).cast("int")
-    latin = F.length(F.regexp_replace(text, r"[^A-Za-z]", "")).cast("int")
-    scored = (
-        df.filter(text.isNotNull())
-        .withColumn("deva", deva)
-        .withColumn("latin", latin)
-        .withColumn(
-            "script",
-            F.when(F.col("deva") > F.col("latin"), "hi").when(F.col("latin") > F.col("deva"), "en"),
-        )
-    )
+    deva, latin = _letters(text)
+    scored = df.filter(text.isNotNull()).withColumn("deva", deva).withColumn("latin", latin)
+    scored = scored.withColumn("script", _script(F.col("deva"), F.col("latin")))
     tag = F.lower(F.trim(F.col("lang")))
     return scored.filter(F.col("script").isNotNull() & ~tag.eqNullSafe(F.col("script"))).select(
         "utt_id", "lang", "deva", "latin", "script"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.functions.alignment import DELETION, MATCH, SUBSTITUTION, align_words
+from clipyard.functions.alignment import DELETION, MATCH, SUBSTITUTION, align_words, heard_words
 from clipyard.functions.joins import broadcast_if_small, spread_for_cpu
 from clipyard.functions.scoring import with_scores
 from clipyard.functions.text import words
@@ -139,6 +139,24 @@ def word_accuracy(df: DataFrame, by=("eval_set", "checkpoint")) -> DataFrame:
     return out.withColumn("accuracy", F.col("correct") / F.col("occurrences"))
 
 
+def suspect_reference_words(df: DataFrame, least: int = 3) -> DataFrame:
+    """Reference words that more than half of the hypotheses replace by the same other word, or leave out.
+
+    Every distinct hypothesis of a checkpoint with any words counts once; references with fewer than ``least`` are
+    left out. Words are counted by a digest of their reference, which the few results get back at the end.
+    """
+    keys = ["eval_set", "utt_id", "_text"]
+    rows = df.filter((F.size(words("text")) > 0) & (F.size(words("pred_text")) > 0))
+    rows = rows.select("eval_set", "utt_id", F.md5("text").alias("_text"), "text", "checkpoint", "pred_text").distinct()
+    said = spread_for_cpu(rows).select(*keys, words("text").alias("_rw"), words("pred_text").alias("_hw"))
+    pairs = said.select(*keys, F.posexplode(F.arrays_zip(F.col("_rw").alias("word"), heard_words("_rw", "_hw").alias("heard"))).alias("position", "_p"))
+    counts = pairs.groupBy(*keys, "position", "_p").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    most = counts.groupBy(*keys, "position").agg(F.sum("n").cast("int").alias("hypotheses"), F.max("n").alias("agreeing"), F.max_by("_p", "n").alias("_p"))
+    suspect = most.filter((F.col("hypotheses") >= least) & (2 * F.col("agreeing") > F.col("hypotheses")) & ~F.col("_p.word").eqNullSafe(F.col("_p.heard")))
+    texts = rows.select(*keys, "text").distinct()
+    return suspect.join(texts, keys).select("eval_set", "utt_id", "text", "position", "_p.word", "_p.heard", "hypotheses", "agreeing")
+
+
 def prediction_failures(df: DataFrame, by=("eval_set", "checkpoint")) -> DataFrame:
     """Rows, null and empty hypotheses, empty references and exact repeats per group."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))

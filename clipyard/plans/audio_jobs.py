@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import os
-import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ from clipyard.operators import audio
 from clipyard.operators.numbering import numbered, row_numbers
 from clipyard.operators.ordering import assign_shards, shuffle_corpus
 from clipyard.session import checkpoint_dir, new_run_dir, require_mounted
-from clipyard.sources import audio_files, corpus, tarred
-from clipyard.sources.manifest import manifest_json
+from clipyard.sources import audio_files, corpus, tarred, versioned
+from clipyard.sources.manifest import write_single_manifest
 from clipyard.tables import landed_utterances, read_table
 
 log = logging.getLogger(__name__)
@@ -68,22 +67,12 @@ def _prepare(spark, tables_dir, corpus_name, split, lang, output_dir, on_error):
     checkpoint_dir(spark)
     written = written.checkpoint(eager=True)  # the file writes happen here, once
     good = written.filter(F.col("error").isNull())
-    staging = os.path.join(new, f"_manifest_{uuid.uuid4().hex[:8]}")
-    good.orderBy("ordinal").select(manifest_json().alias("value")).coalesce(1).write.option("compression", "none").text(staging)
-    parts = sorted(p for p in os.listdir(staging) if p.startswith("part-"))
-    final = os.path.join(new, f"{lang}_manifest.json")
-    if parts:
-        os.replace(os.path.join(staging, parts[0]), final)
-    else:
-        open(final, "wb").close()
-    shutil.rmtree(staging)
+    write_single_manifest(good, os.path.join(new, f"{lang}_manifest.json"))
     n_good = good.count()
     n_bad = written.count() - n_good
     if on_error == "keep":
         written.filter(F.col("error").isNotNull()).select("ordinal", "path", "text", "error").write.parquet(os.path.join(new, "rejected"))
-    if os.path.isdir(root) and os.listdir(root):
-        os.rename(root, f"{root}.replaced-{uuid.uuid4().hex[:12]}")
-    os.rename(new, root)
+    versioned.take_place(new, root)
     log.warning("prepared %s/%s into %s: %d rows written, %d rejected", corpus_name, split, root, n_good, n_bad)
     return written
 

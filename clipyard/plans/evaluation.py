@@ -81,6 +81,11 @@ SELECT rank, checkpoint, wer, word_errors, ref_words FROM o WHERE rank <= 5
 """
 
 
+def suspect_reference_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which transcript words do most hypotheses correct in the same way? They are worth a look by hand."""
+    return scoring.suspect_reference_words(read_table(spark, tables_dir, "predictions"))
+
+
 def checkpoint_significance(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Does the best checkpoint of each evaluation set really beat the others, or was it lucky with the utterances?"""
     predictions = read_table(spark, tables_dir, "predictions")

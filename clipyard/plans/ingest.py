@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.operators import filtering
 from clipyard.operators.merge import upsert
 from clipyard.operators.ordering import dense_ordinals
 from clipyard.plans.sql_parts import DISTINCT_UTTERANCES as DU
 from clipyard.plans.sql_parts import WS
-from clipyard.session import new_run_dir
+from clipyard.session import checkpoint_dir, new_run_dir
 from clipyard.sources import versioned
-from clipyard.sources.manifest import line_quality, manifest_json, parse_manifest_lines
-from clipyard.tables import read_table
+from clipyard.sources.manifest import line_quality, manifest_json, parse_manifest_lines, write_manifest
+from clipyard.tables import landed_utterances, read_table
 
 INGEST_COLUMNS = ["file_path", "line_no", "audio_filepath", "duration", "text", "lang", "corrupt_line"]
 
@@ -106,6 +107,21 @@ WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.audio_filepath = w.audio_filepath)
 """
 
 
+def clean_manifest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the landed manifest into one that is fit for training.
+
+    Writes the usable rows as one manifest per source and split (``manifests/source=<s>/split=<p>``) in utt_id order,
+    and the others with their reason to the table ``rejected``.
+    """
+    rows = filtering.repair_manifest(landed_utterances(spark, tables_dir, "source", "split", "lang", "audio_filepath", "duration", "text"))
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    out = output_dir or new_run_dir(spark, "clean_manifest")
+    write_manifest(rows.filter("reject is null"), f"{out}/manifests", order_by=("utt_id",), partition_by=("source", "split"))
+    versioned.write_version(rows.filter("reject is not null"), f"{out}/rejected")
+    return rows.select("utt_id", "source", "split", "lang", "audio_filepath", "duration", "text", "reject")
+
+
 def export_manifests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON Lines manifest per (source, split) in utt_id order.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.durations import e4
-from clipyard.functions.text import joined_words
+from clipyard.functions.text import joined_words, words
 from clipyard.operators import text_stats, tokenizer
-from clipyard.operators.bpe_training import WORD_START, BpeModel, encode_trained, read_model, write_models
+from clipyard.operators.bpe_training import WORD_START, BpeModel, encode_trained, read_model, shortened, write_models
 from clipyard.session import new_run_dir, require_mounted
 from clipyard.tables import landed_utterances, read_table
 
@@ -89,28 +91,62 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     )
 
 
-def ctc_infeasible_utterances(
-    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, shortest: float = 0.1, longest: float = 16.7, subsampling: int = 8
-) -> DataFrame:
-    """Training utterances whose tokens don't fit into the encoder's frames, so that CTC can't align them.
+#: Durations that a CTC model is trained on, and feature frames (one every 10 ms) in one frame of its encoder.
+CTC_SECONDS, CTC_SUBSAMPLING = (0.1, 16.7), 8
+
+
+def _needed_frames() -> Column:
+    """Frames that the shortest alignment takes: one for each token, and a blank between equal neighbours."""
+    return F.size("token_ids") + F.expr("size(filter(token_ids, (x, i) -> i > 0 and x = token_ids[i - 1]))")
+
+
+def _encoder_frames() -> Column:
+    return F.ceil((1 + F.floor(e4("duration") / 100)) / CTC_SUBSAMPLING).cast("int")
+
 
-    An alignment needs a frame for each token and a blank between equal neighbours. The encoder makes one frame
-    of ``subsampling`` feature frames, which begin every 10 ms.
+def infeasible() -> Column:
+    """Whether a row of the trained durations has more tokens than its encoder frames can hold."""
+    return F.coalesce(F.col("duration").between(*CTC_SECONDS) & (_needed_frames() > _encoder_frames()), F.lit(False))
+
+
+def ctc_infeasible_utterances(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training utterances whose tokens don't fit into the encoder's frames, so that CTC can't align them."""
+    rows = landed_utterances(spark, tables_dir, "split", "duration").filter(F.col("split") == "train").select("utt_id", "duration")
+    rows = tokenize_corpus(spark, tables_dir, tokenizer_dir).join(rows, "utt_id").filter(infeasible())
+    return rows.select("utt_id", "lang", "duration", F.size("token_ids").alias("tokens"), _needed_frames().alias("needed"), _encoder_frames().alias("frames"))
+
+
+def compare_vocab_sizes(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...] = (256, 512, 1024)) -> DataFrame:
+    """How long do transcripts get, how many pieces are unused and what can't CTC align, per language and vocabulary size?
+
+    Smaller vocabularies are the beginnings of the largest, so each language is trained once.
     """
-    rows = landed_utterances(spark, tables_dir, "split", "duration").filter(F.col("split") == "train")
-    rows = rows.filter(F.col("duration").between(shortest, longest)).select("utt_id", "duration")
-    tokens = tokenize_corpus(spark, tables_dir, tokenizer_dir).filter("token_ids is not null")
-    repeats = F.expr("size(filter(token_ids, (x, i) -> i > 0 and x = token_ids[i - 1]))")
-    feature_frames = 1 + F.floor(e4("duration") / 100)
-    rows = tokens.join(rows, "utt_id").select(
-        "utt_id",
-        "lang",
-        "duration",
-        F.size("token_ids").alias("tokens"),
-        (F.size("token_ids") + repeats).alias("needed"),
-        F.ceil(feature_frames / subsampling).cast("int").alias("frames"),
-    )
-    return rows.filter("needed > frames")
+    counts, coverage = _training_inputs(spark, tables_dir)
+    models = tokenizer.learn_bpe(counts.checkpoint(eager=True), coverage, dict.fromkeys(BPE_SIZES, max(sizes)))
+    rows = landed_utterances(spark, tables_dir, "lang", "split", "duration", "text").filter(F.col("lang").isin(*BPE_SIZES))
+    rows = rows.checkpoint()
+    reports = []
+    for size in sizes:
+        chosen = [shortened(models[lang], size) for lang in BPE_SIZES]
+        encoded = encode_trained(rows, chosen).withColumn("words", F.size(words("text"))).checkpoint()
+        totals = encoded.groupBy("lang").agg(
+            F.sum("words").cast("long").alias("words"),
+            F.sum(F.size("token_ids")).cast("long").alias("tokens"),
+            F.count(F.when((F.col("split") == "train") & infeasible(), 1)).alias("infeasible"),
+        )
+        used = encoded.select("lang", F.explode("token_ids").alias("id")).distinct().groupBy("lang").agg(F.count("*").alias("used"))
+        pieces = spark.createDataFrame([(m.lang, len(m.pieces)) for m in chosen], "lang string, pieces int")
+        reports.append(totals.join(pieces, "lang").join(used, "lang", "left").select(
+            "lang",
+            F.lit(size).alias("size"),
+            "pieces",
+            "words",
+            "tokens",
+            F.try_divide(F.col("tokens").cast("double"), F.col("words")).alias("tokens_per_word"),
+            (F.col("pieces") - F.coalesce("used", F.lit(0))).cast("int").alias("unused_pieces"),
+            "infeasible",
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _combined_vocab(spark, tables_dir):

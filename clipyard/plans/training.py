@@ -94,14 +94,13 @@ FROM g, p
 """
 
 
-def _bucket_batches(spark, tables_dir, plan, seed, drop_last):
+def _bucketed_rows(spark, tables_dir, plan):
     edges, sizes = _plan(spark, tables_dir, plan)
-    rows = batching.assign_buckets(landed_utterances(spark, tables_dir, "duration"), edges, sizes)
-    return batching.bucket_batches(rows.select("utt_id", "bucket", "batch_size"), seed, drop_last)
+    return batching.assign_buckets(landed_utterances(spark, tables_dir, "duration"), edges, sizes).select("utt_id", "bucket", "batch_size")
 
 
 def bucket_batches(spark: SparkSession, tables_dir: str, plan: str = "overflow_17", seed: int = 42, drop_last: bool = False) -> DataFrame:
-    return _bucket_batches(spark, tables_dir, plan, seed, drop_last)
+    return batching.bucket_batches(_bucketed_rows(spark, tables_dir, plan), seed, drop_last)
 
 
 def fixed_batches(spark: SparkSession, tables_dir: str, batch_size: int = 32, seed: int = 42) -> DataFrame:
@@ -112,8 +111,8 @@ def fixed_batches(spark: SparkSession, tables_dir: str, batch_size: int = 32, se
 
 
 def distribute_batches(spark: SparkSession, tables_dir: str, world_size: int = 8, num_workers: int = 2, limit_batches: int = 1000) -> DataFrame:
-    batches = _bucket_batches(spark, tables_dir, "overflow_17", 42, False)
-    return batching.distribute_batches(batches, world_size, num_workers, limit_batches)
+    counts = batching.batch_counts(_bucketed_rows(spark, tables_dir, "overflow_17"))
+    return batching.distribute_batches(counts, world_size, num_workers, limit_batches)
 
 
 DISTRIBUTE_BATCHES_SQL = f"""
@@ -224,7 +223,7 @@ def build_training_plan(
     draws = mixing.weighted_mix(rows.select("source", "utt_id", "duration"), mix, None, seed)
     bucketed = batching.assign_buckets(draws, edges, sizes)
     batches = batching.bucket_batches(bucketed.select("draw_id", "bucket", "batch_size", "source", "utt_id", "pass", "duration"), seed, key="draw_id")
-    ranks = batching.distribute_batches(batches, world_size, num_workers, limit_batches)
+    ranks = batching.distribute_batches(batching.batch_counts(bucketed), world_size, num_workers, limit_batches)
     return batches.join(ranks, "batch_id").select(
         "draw_id", "source", "utt_id", "pass", "duration", "bucket", "batch_size", "batch_id", "rank", "step", "worker"
     )

@@ -96,3 +96,19 @@ def test_several_merges_can_make_one_piece(spark, tmp_path):
     assert rows[1].unknown == 1 and rows[2].token_ids == [] and rows[2].unknown == 0
     assert rows[3].token_ids is rows[4].token_ids is rows[4].unknown is None
     assert encode_trained(texts.filter(F.lit(False)), [model]).count() == 0
+
+
+def test_a_smaller_vocabulary_begins_the_larger_one(spark, sf001, trained):
+    rows = {(r.lang, r.size): r for r in tokenizers.compare_vocab_sizes(spark, sf001).collect()}
+    assert set(rows) == {(lang, size) for lang in ("en", "hi") for size in (256, 512, 1024)}
+    found = tokenizers.tokenize_corpus(spark, sf001, trained[0]).filter("token_ids is not null")
+    infeasible = tokenizers.ctc_infeasible_utterances(spark, sf001, trained[0])
+    for lang, size in (("en", 1024), ("hi", 256)):
+        mine = found.filter(F.col("lang") == lang)
+        r = rows[lang, size]
+        assert r.pieces == size and r.tokens == mine.agg(F.sum(F.size("token_ids"))).first()[0]
+        assert r.unused_pieces == size - mine.select(F.explode("token_ids")).distinct().count()
+        assert r.infeasible == infeasible.filter(F.col("lang") == lang).count()
+    for lang in ("en", "hi"):
+        tokens = [rows[lang, size].tokens for size in (256, 512, 1024)]
+        assert tokens == sorted(tokens, reverse=True) and len({rows[lang, s].words for s in (256, 512, 1024)}) == 1
