@@ -2,13 +2,13 @@
 
 ``make_model()`` is called once per task and returns ``model(batch, lengths) -> list[str]``
 where ``batch`` is a float32 array (clips x longest clip) of 16 kHz mono samples, zero
-padded, and ``lengths`` the unpadded sample counts. Rows are sorted by duration inside
-each partition first, so a batch pads little.
+padded, and ``lengths`` the unpadded sample counts. Clips that arrive together are sorted by
+length first, so a batch pads little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +22,44 @@ Model = Callable[[np.ndarray, np.ndarray], list]
 
 def transcribe(df: DataFrame, make_model: Callable[[], Model], batch_size: int = 32, audio: str = "audio",
                sample_rate: int = 16000, out: str = "pred_text") -> DataFrame:
-    """Add ``out``: the model's hypothesis for each clip; undecodable clips get null."""
+    """Replace the audio by ``out``: the model's hypothesis for each clip; undecodable clips get null."""
+    return transcribe_each(df, {out: make_model}, batch_size, audio, sample_rate)
+
+
+def transcribe_each(df: DataFrame, models: Mapping[str, Callable[[], Model]], batch_size: int = 32, audio: str = "audio",
+                    sample_rate: int = 16000) -> DataFrame:
+    """Like ``transcribe`` with several models, each named for its column; a clip is decoded once for all."""
     from clipyard.operators.audio import decode_mono
 
-    keep = [f for f in df.schema.fields if f.name not in (audio, out)]
-    schema = T.StructType(keep + [T.StructField(out, T.StringType())])
+    keep = [f for f in df.schema.fields if f.name != audio and f.name not in models]
+    schema = T.StructType(keep + [T.StructField(out, T.StringType()) for out in models])
     names = [f.name for f in keep]
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = make_model()
+        loaded = [make() for make in models.values()]
         for batch in batches:
             clips = batch.column(audio).to_pylist()
-            hyps: list = [None] * len(clips)
+            hyps: list[list] = [[None] * len(clips) for _ in loaded]
             decoded = []
             for i, data in enumerate(clips):
                 try:
                     decoded.append((i, decode_mono(data, sample_rate)[0]))
                 except WavError:
                     pass
+            decoded.sort(key=lambda clip: clip[1].size)
             for start in range(0, len(decoded), batch_size):
                 chunk = decoded[start : start + batch_size]
                 lengths = np.array([x.size for _, x in chunk], dtype=np.int64)
-                padded = np.zeros((len(chunk), int(lengths.max()) if len(chunk) else 0), dtype=np.float32)
+                padded = np.zeros((len(chunk), int(lengths.max())), dtype=np.float32)
                 for row, (_, x) in enumerate(chunk):
                     padded[row, : x.size] = x
-                for (i, _), text in zip(chunk, model(padded, lengths)):
-                    hyps[i] = text
-            arrays = [batch.column(c) for c in names] + [pa.array(hyps, pa.string())]
+                for model, found in zip(loaded, hyps, strict=True):
+                    for (i, _), text in zip(chunk, model(padded, lengths), strict=True):
+                        found[i] = text
+            arrays = [batch.column(c) for c in names] + [pa.array(found, pa.string()) for found in hyps]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    ordered = df.sortWithinPartitions("duration") if "duration" in df.columns else df
-    return ordered.mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)

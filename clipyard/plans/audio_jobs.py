@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.durations import in_duration_range
+from clipyard.functions.joins import broadcast_if_small
 from clipyard.operators import audio
+from clipyard.operators.inference import transcribe_each
 from clipyard.operators.numbering import numbered, row_numbers
 from clipyard.operators.ordering import assign_shards, shuffle_corpus
 from clipyard.session import checkpoint_dir, new_run_dir, require_mounted
@@ -20,6 +22,9 @@ from clipyard.tables import landed_utterances, read_table
 
 log = logging.getLogger(__name__)
 
+#: Hashes of file names that are sent to all tasks to skip unwanted audio; for longer manifests every file is transcribed.
+SENT_NAMES = 2_000_000
+
 
 def read_corpus_split(spark: SparkSession, tables_dir: str, corpus_name: str = "lehja", split: str = "valid") -> DataFrame:
     """One requested split of a raw corpus in source order, aliases resolved, audio undecoded."""
@@ -179,19 +184,43 @@ def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | Non
 def tar_corpus(spark: SparkSession, tables_dir: str, num_shards: int = 256, min_duration: float = 0.1,
                max_duration: float = 20.0, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Filter, shuffle and shard manifest rows with audio into tar archives and manifests."""
+    rows = landed_utterances(spark, tables_dir, "audio_filepath", "duration", "text", "lang")
     target = output_dir or new_run_dir(spark, "tar_corpus")
-    kept = _tar_rows(spark, tables_dir, num_shards, min_duration, max_duration, seed)
-    with_audio = kept.join(read_table(spark, tables_dir, "wav_files").select(audio_files.file_key("path").alias("_key"), F.col("content").alias("audio")), "_key")
-    tarred.write_shards(with_audio, target, num_shards)
+    return tar_utterances(rows, read_table(spark, tables_dir, "wav_files"), target, num_shards, min_duration, max_duration, seed)
+
+
+def tar_utterances(rows: DataFrame, files: DataFrame, target: str, num_shards: int = 256, min_duration: float = 0.1,
+                   max_duration: float = 20.0, seed: int = 42) -> DataFrame:
+    """Publish the given manifest rows as a tar dataset; returns the kept ones with their shard.
+
+    The rows are sent to the audio where that is possible, so that audio moves once, into its shard.
+    """
+    kept = assign_shards(shuffle_corpus(_with_file(rows, files, min_duration, max_duration), seed), num_shards)
+    tarred.write_shards(_keyed_audio(files).join(broadcast_if_small(kept), "key"), target, num_shards)
     return kept.select("utt_id", "shard_id", "audio_filepath", "duration", "text", "lang")
 
 
-def _tar_rows(spark, tables_dir, num_shards, min_duration, max_duration, seed):
-    rows = landed_utterances(spark, tables_dir, "audio_filepath", "duration", "text", "lang")
-    rows = rows.filter(in_duration_range("duration", min_duration, max_duration)).withColumn("_key", audio_files.normalised_path("audio_filepath"))
-    listed = read_table(spark, tables_dir, "wav_files").select(audio_files.file_key("path").alias("_key"))
-    rows = rows.join(listed, "_key", "left_semi")
-    return assign_shards(shuffle_corpus(rows, seed), num_shards)
+def extend_tarred_corpus(rows: DataFrame, files: DataFrame, target: str, first_shard: int = 256, num_shards: int = 64,
+                         min_duration: float = 0.1, max_duration: float = 20.0, seed: int = 42) -> DataFrame:
+    """Add newly delivered clips to the tar dataset in ``target`` as further shards.
+
+    ``rows`` is the delivery's manifest, filtered as in ``tar_corpus``; clips that the dataset holds
+    already are left out. Returns every clip of the enlarged dataset; ``is_new`` marks those in the
+    added shards.
+    """
+    tarred.extend_shards(_with_file(rows, files, min_duration, max_duration), _keyed_audio(files), target, first_shard, num_shards, seed)
+    clips = tarred.read_combined_manifest(rows.sparkSession, target)
+    return clips.select("utt_id", (F.col("shard_id") >= first_shard).alias("is_new"), "shard_id", "audio_filepath", "duration", "text", "lang")
+
+
+def _keyed_audio(files):
+    return files.select(audio_files.file_key("path").alias("key"), F.col("content").alias("audio"))
+
+
+def _with_file(rows, files, min_duration, max_duration):
+    """Manifest rows of a fit duration whose audio file exists, with its ``key``."""
+    rows = rows.filter(in_duration_range("duration", min_duration, max_duration)).withColumn("key", audio_files.normalised_path("audio_filepath"))
+    return rows.join(files.select(audio_files.file_key("path").alias("key")), "key", "left_semi")
 
 
 def read_tarred_corpus(spark: SparkSession, tables_dir: str, num_shards: int = 256, seed: int = 42) -> DataFrame:
@@ -206,28 +235,39 @@ def read_tarred_corpus(spark: SparkSession, tables_dir: str, num_shards: int = 2
     )
 
 
+def _heard(spark, tables_dir, models, batch_size, source=None, split=None):
+    """Manifest rows with audio and one hypothesis per model; files are transcribed where they are scanned."""
+    rows = landed_utterances(spark, tables_dir, "source", "split", "audio_filepath", "duration", "text", "lang")
+    for column, value in (("source", source), ("split", split)):
+        if value is not None:
+            rows = rows.filter(F.col(column) == value)
+    rows = rows.withColumn("key", audio_files.normalised_path("audio_filepath"))
+    files, named = _keyed_audio(read_table(spark, tables_dir, "wav_files")), rows.select(F.xxhash64("key").alias("name")).distinct()
+    if named.limit(SENT_NAMES + 1).count() <= SENT_NAMES:
+        files = files.join(F.broadcast(named), F.xxhash64("key") == named["name"], "left_semi")
+    return rows.join(transcribe_each(files, models, batch_size), "key")
+
+
 def transcribe_with(spark: SparkSession, tables_dir: str, make_model, batch_size: int = 32) -> DataFrame:
     """Every manifest row with audio, transcribed by ``make_model()`` (loaded once per task)."""
-    from clipyard.operators.inference import transcribe
-
-    rows = _utterance_audio(spark, tables_dir, "duration", "text", "lang").filter("has_audio")
-    return transcribe(rows.select("utt_id", "audio_filepath", "duration", "text", "lang", "audio"), make_model, batch_size)
+    heard = _heard(spark, tables_dir, {"pred_text": make_model}, batch_size)
+    return heard.select("utt_id", "audio_filepath", "duration", "text", "lang", "pred_text")
 
 
 def evaluate_checkpoints_with(spark: SparkSession, tables_dir: str, checkpoints: dict, batch_size: int = 32,
-                              output_dir: str | None = None) -> DataFrame:
-    """Transcribe the rows with audio under each checkpoint, write the predictions, score WER per checkpoint.
+                              output_dir: str | None = None, source: str = "vachan_en", split: str = "test") -> DataFrame:
+    """Transcribe one split of a source under each checkpoint, write the predictions, score WER per checkpoint.
 
-    ``checkpoints`` maps a checkpoint step to its ``make_model`` factory. Predictions are
+    ``checkpoints`` maps a checkpoint step to its ``make_model`` factory. Each clip is read and
+    decoded once for all of them, so a task holds every checkpoint's model. Predictions are
     written as one JSON Lines file set per run (manifest fields plus ``pred_text``).
     """
     from clipyard.operators import scoring
 
     out = output_dir or new_run_dir(spark, "evaluate_checkpoints")
-    preds = None
-    for step, make_model in sorted(checkpoints.items()):
-        part = transcribe_with(spark, tables_dir, make_model, batch_size).withColumn("checkpoint", F.lit(int(step)).cast("long"))
-        preds = part if preds is None else preds.unionByName(part)
+    heard = _heard(spark, tables_dir, {f"pred_{step}": make for step, make in checkpoints.items()}, batch_size, source, split)
+    each = [F.struct(F.lit(int(step)).cast("long").alias("checkpoint"), F.col(f"pred_{step}").alias("pred_text")) for step in sorted(checkpoints)]
+    preds = heard.select("utt_id", "audio_filepath", "duration", "text", "lang", F.inline(F.array(*each)))
     preds.select("checkpoint", "utt_id", "audio_filepath", "duration", "text", "lang", "pred_text").write.mode(
         "errorifexists"
     ).option("ignoreNullFields", "false").partitionBy("checkpoint").json(f"{out}/predictions")
@@ -247,9 +287,9 @@ def shard_balance_report(spark: SparkSession, tables_dir: str, num_shards: int =
     Shards are balanced in count by construction; this shows whether they are balanced in
     audio time and size too. Only file lengths are read, not the audio.
     """
-    kept = _tar_rows(spark, tables_dir, num_shards, min_duration, max_duration, seed)
-    sizes = read_table(spark, tables_dir, "wav_files").select(audio_files.file_key("path").alias("_key"), "length")
-    per = kept.join(sizes, "_key").groupBy("shard_id").agg(
+    rows, files = landed_utterances(spark, tables_dir, "audio_filepath", "duration"), read_table(spark, tables_dir, "wav_files")
+    kept = assign_shards(shuffle_corpus(_with_file(rows, files, min_duration, max_duration), seed), num_shards)
+    per = kept.join(files.select(audio_files.file_key("path").alias("key"), "length"), "key").groupBy("shard_id").agg(
         F.count(F.lit(1)).alias("members"), F.sum("duration").alias("audio_seconds"), F.sum("length").alias("bytes")
     )
     frame = spark.range(num_shards).select(F.col("id").cast("int").alias("shard_id"))
