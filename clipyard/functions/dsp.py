@@ -68,6 +68,12 @@ def _window(win_length: int, n_fft: int) -> np.ndarray:
     return out
 
 
+def add_dither(x: np.ndarray, deviation: float, key: str, seed: int = 42, epoch: int = 0) -> np.ndarray:
+    """The samples with normal noise that depends only on seed, epoch and key."""
+    noise = np.random.default_rng(xxhash.xxh64_intdigest(f"{seed}:{epoch}:{key}:dither"))
+    return x + deviation * noise.standard_normal(x.size)
+
+
 def log_mel(x: np.ndarray, sample_rate: int = 16000, n_mels: int = 128, win_length: int = 400, hop: int = 160, n_fft: int = 512) -> np.ndarray:
     """Centred-frame log-mel spectrogram, (1 + len(x) // hop, n_mels) float32."""
     x = np.asarray(x, dtype=np.float64)

@@ -164,12 +164,13 @@ def log_mel_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audio.normalize_features(audio.log_mel_features(_wav_files(spark, tables_dir))).select("path", "n_frames", "normalized")
+    feats = audio.log_mel_features(_wav_files(spark, tables_dir), normalize=True)
+    return feats.select("path", "n_frames", F.col("features").alias("normalized"))
 
 
-def spec_augment(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 0) -> DataFrame:
-    feats = audio.normalize_features(audio.log_mel_features(_wav_files(spark, tables_dir))).drop("features")
-    return audio.spec_augment(feats, seed=seed, epoch=epoch).select("path", "freq_masks", "time_masks", "augmented")
+def spec_augment(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 0, dither: float = 0.0) -> DataFrame:
+    feats = audio.augmented_features(_wav_files(spark, tables_dir), dither=dither, seed=seed, epoch=epoch)
+    return feats.select("path", "freq_masks", "time_masks", "augmented")
 
 
 def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -125,3 +125,25 @@ def test_direct_attach_reads_files_and_flags_missing(spark, scratch):
     assert out[2].has_audio
     assert not out[3].has_audio and out[3].audio is None
     assert not out[4].has_audio
+
+
+def _tones(spark):
+    # made up for the test: two tones, digital silence and bytes that aren't audio
+    clips = [np.int16(8000 * np.sin(np.arange(9000) * f)) for f in (0.1, 0.3)] + [np.zeros(4000, np.int16)]
+    return spark.createDataFrame([*((f"/{i}.wav", wav_bytes(c, 16000)) for i, c in enumerate(clips)), ("/bad.wav", b"x")], "path string, audio binary")
+
+
+def test_one_stage_gives_the_features_of_three(spark):
+    clips = _tones(spark)
+    steps = audio.spec_augment(audio.normalize_features(audio.log_mel_features(clips)), seed=3, epoch=2)
+    want = {r.path: (r.freq_masks, r.time_masks, r.augmented) for r in steps.collect()}
+    found = {r.path: (r.freq_masks, r.time_masks, r.augmented) for r in audio.augmented_features(clips, seed=3, epoch=2).collect()}
+    assert len(found) == 3 and found == want
+
+
+def test_dither_is_seeded_and_lifts_silence(spark):
+    clips = _tones(spark)
+    features = lambda **how: {r.path: np.array(r.features) for r in audio.log_mel_features(clips, **how).collect()}
+    plain, first, again, later = features(), features(dither=1e-5), features(dither=1e-5), features(dither=1e-5, epoch=1)
+    assert all(np.array_equal(first[p], again[p]) and not np.array_equal(first[p], later[p]) for p in plain)
+    assert np.ptp(plain["/2.wav"]) == 0 < np.ptp(first["/2.wav"])
