@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm.components import cut_lineage
+from clipyard.llm.counts import most_frequent
 from clipyard.llm.learning import summed
 from clipyard.llm.textops import Texts, byte_class, split_words, text_chunks
 from clipyard.tables import read_table
@@ -184,7 +185,7 @@ def pseudo_likelihood(docs: DataFrame, held_words: int = HELD_WORDS) -> DataFram
     scored like others. Weights depend slightly on how the table is split into partitions.
     """
     words = cut_lineage(corpus_words(docs))
-    held = words.orderBy(F.desc("n"), "word").limit(max(held_words, CLASSES - SHAPES)).toPandas()
+    held = most_frequent(words, "word", max(held_words, CLASSES - SHAPES))
     top = held[: CLASSES - SHAPES]
     kinds = words.groupBy("shape").agg(F.sum("n").alias("n")).toPandas().set_index("shape")["n"]
     kinds = kinds.reindex(range(SHAPES), fill_value=0).to_numpy(dtype=np.float64)

@@ -3,10 +3,12 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clipyard.llm.bpe import decode_documents, digest_documents, encode_documents
+from clipyard.llm.counts import most_frequent
 from clipyard.llm.language_model import pseudo_likelihood
 from clipyard.llm.licenses import find_licenses
 from clipyard.llm.neighbours import nearest_neighbours
@@ -147,3 +149,12 @@ def test_digests_equal_those_of_the_tokenizer_library(documents, odd_texts, word
         ids = library.encode(text or "", add_special_tokens=False).ids
         expected.append((i, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
     assert sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.parametrize("limit", [1, 7, 40, 500])
+def test_most_frequent_items_match_a_full_sort(spark, limit):
+    # made up for the test: few large counts, many ties
+    rows = [((i * 7919) % 1009 - 500, 1 + 3000 // (1 + i // 4)) for i in range(200)]
+    found = most_frequent(spark.createDataFrame(rows, "word long, n long").repartition(7), "word", limit)
+    assert list(zip(found["word"], found["n"])) == sorted(rows, key=lambda r: (-r[1], r[0]))[:limit]
+    assert not len(most_frequent(spark.createDataFrame([], "word long, n long"), "word", limit))
