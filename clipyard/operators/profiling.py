@@ -92,10 +92,13 @@ def speaker_profile(df: DataFrame) -> DataFrame:
 
 
 def speaking_rates(df: DataFrame) -> DataFrame:
-    """Characters of the single-spaced words per second, for rows with a positive duration."""
+    """Characters of the single-spaced words per second, for rows with a positive duration.
+
+    Spark may evaluate a later filter on the rate before the one on the duration, so the division allows for zero.
+    """
     chars = F.coalesce(F.length(joined_words("text")), F.lit(0)).cast("int")
     return df.filter(F.col("duration") > 0).withColumn("chars", chars).withColumn(
-        "chars_per_second", F.col("chars") / F.col("duration")
+        "chars_per_second", F.try_divide("chars", "duration")
     )
 
 

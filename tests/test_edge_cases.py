@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.operators import batching, filtering, mixing, ordering, scoring, tokenizer
+from clipyard.plans import corpus_reports
 from clipyard.sources.tarred import expand_shard_pattern
 
 
@@ -163,3 +164,11 @@ def test_scheme_paths_are_refused_for_python_writes():
     assert require_mounted("file:/data/x") == "/data/x"
     with pytest.raises(ValueError):
         require_mounted("hdfs://nn/data/x")
+
+
+def test_speaking_rates_skip_clips_without_duration(spark, scratch):
+    rows = [(1, "s", "en", 0.0, "a b"), (2, "s", "en", 1.0, "a"), (3, "s", "en", 1.0, "a b c"), (4, "s", "en", None, "a"), (5, "s", "en", 0.1, "a b c")]
+    spark.createDataFrame(rows, "utt_id long, source string, lang string, duration double, text string").coalesce(1).write.parquet(f"{scratch}/utterances.parquet")
+    found = corpus_reports.speaking_rate_outliers(spark, scratch).collect()
+    assert sorted((r.utt_id, r.chars) for r in found) == [(2, 1), (5, 5)]
+    assert sum(r.utterances for r in corpus_reports.speaking_rate_histogram(spark, scratch).collect()) == 3
