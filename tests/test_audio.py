@@ -5,8 +5,10 @@ import os
 import wave
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clipyard.functions import dsp
 from clipyard.functions.wav import WavError, encode_pcm16, parse_header, rounded_duration
@@ -147,3 +149,38 @@ def test_dither_is_seeded_and_lifts_silence(spark):
     plain, first, again, later = features(), features(dither=1e-5), features(dither=1e-5), features(dither=1e-5, epoch=1)
     assert all(np.array_equal(first[p], again[p]) and not np.array_equal(first[p], later[p]) for p in plain)
     assert np.ptp(plain["/2.wav"]) == 0 < np.ptp(first["/2.wav"])
+
+
+class _Rows:
+    """Stands for a table: gives the function that its tasks would run."""
+
+    def __init__(self, *fields):
+        self.schema = T._parse_datatype_string(", ".join(fields))
+
+    def mapInArrow(self, run, schema):
+        self.run = run
+        return self
+
+    def filter(self, condition):
+        return self
+
+
+def _second(i):
+    return wav_bytes((np.arange(16000) % (50 + i) * 100).astype(np.int16), 16000)
+
+
+def _results(operator):
+    """Batches that the operator makes of a single one of 16 MB."""
+    clips = [_second(i % 7) for i in range(500)]
+    rows = _Rows("path string", "audio binary")
+    operator(rows)
+    return list(rows.run(iter([pa.RecordBatch.from_arrays([pa.array(map(str, range(500))), pa.array(clips)], ["path", "audio"])])))
+
+
+def _bounded(made):
+    return [p for batch in made for p in batch["path"].to_pylist()] == list(map(str, range(500))) and max(b.num_rows for b in made) < 140
+
+
+def test_resampled_clips_leave_in_pieces(spark):
+    made = _results(audio.resample_audio)
+    assert _bounded(made) and all(n == 16000 for batch in made for n in batch["num_frames"].to_pylist())
