@@ -3,7 +3,7 @@
 ``make_model()`` is called once per task and returns ``model(batch, lengths) -> list[str]``
 where ``batch`` is a float32 array (clips x longest clip) of 16 kHz mono samples, zero
 padded, and ``lengths`` the unpadded sample counts. Clips that arrive together are sorted by
-length first, so a batch pads little.
+the length in their header first, so a batch pads little; only one batch is decoded at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clipyard.functions.wav import WavError
+from clipyard.functions.wav import WavError, parse_header
 
 Model = Callable[[np.ndarray, np.ndarray], list]
 
@@ -41,17 +41,18 @@ def transcribe_each(df: DataFrame, models: Mapping[str, Callable[[], Model]], ba
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = [make() for make in models.values()]
         for batch in batches:
-            clips = batch.column(audio).to_pylist()
+            clips = batch.column(audio)
             hyps: list[list] = [[None] * len(clips) for _ in loaded]
-            decoded = []
+            seconds = {}
             for i, data in enumerate(clips):
                 try:
-                    decoded.append((i, decode_mono(data, sample_rate)[0]))
+                    header = parse_header(data.as_py())
+                    seconds[i] = header.num_frames / header.sample_rate
                 except WavError:
                     pass
-            decoded.sort(key=lambda clip: clip[1].size)
-            for start in range(0, len(decoded), batch_size):
-                chunk = decoded[start : start + batch_size]
+            order = sorted(seconds, key=seconds.get)
+            for start in range(0, len(order), batch_size):
+                chunk = [(i, decode_mono(clips[i].as_py(), sample_rate)[0]) for i in order[start : start + batch_size]]
                 lengths = np.array([x.size for _, x in chunk], dtype=np.int64)
                 padded = np.zeros((len(chunk), int(lengths.max())), dtype=np.float32)
                 for row, (_, x) in enumerate(chunk):

@@ -1,8 +1,11 @@
 """Clips are transcribed where they are scanned: only texts are joined, and each clip is decoded once for all models."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import types as T
 
 from clipyard.functions.wav import encode_pcm16
 from clipyard.operators.inference import transcribe_each
@@ -20,6 +23,25 @@ def test_each_model_hears_every_clip(spark):
     assert {r.id: (r.a, r.b) for r in found} == {i: (f"a{n}", f"b{n}") for i, n in enumerate((900, 0, 300, 600))} | {4: (None, None), 5: (None, None)}
 
 
+def test_one_batch_of_clips_is_decoded_at_a_time(spark):
+    class Rows:
+        schema = T._parse_datatype_string("id long, audio binary")
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    clips = [encode_pcm16(np.zeros((16000 + i % 9, 1), dtype=np.int16), 16000) for i in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(clips)], ["id", "audio"])
+    del clips
+    run = transcribe_each(Rows(), {"a": _lengths("a")}, batch_size=4)
+    tracemalloc.start()
+    (found,) = run(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["a"].to_pylist() == [f"a{16000 + i % 9}" for i in range(400)]
+    assert peak < 5_000_000  # all samples take 25 MB
+
+
 def test_no_shuffle_carries_audio(spark, data_root):
     heard = audio_jobs.transcribe_with(spark, os.path.join(data_root, "sf0.001"), _lengths("n"))
     plan = heard._jdf.queryExecution().optimizedPlan()
