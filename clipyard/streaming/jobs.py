@@ -91,7 +91,7 @@ def run_ingest(spark: SparkSession, source_dir: str, work_dir: str, schema, file
 def stream_ingest_manifests(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Manifest lines as a stream → typed rows and quarantined lines, each an append-only table."""
     work = work_dir or new_run_dir(spark, "stream_ingest_manifests")
-    return run_ingest(spark, _table_path(tables_dir, "manifest_lines"), work, _schema(spark, tables_dir, "manifest_lines"))
+    return run_ingest(spark, _table_path(tables_dir, "manifest_lines"), work, _schema(spark, tables_dir, "manifest_lines"), max_files_per_trigger=None)
 
 
 def totals_stream(stream: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def run_totals(spark: SparkSession, source_dir: str, work_dir: str, schema, file
 def stream_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running utterance and hour totals per source and language as rows land."""
     work = work_dir or new_run_dir(spark, "stream_corpus_totals")
-    return run_totals(spark, _table_path(tables_dir, "utterances"), work, _schema(spark, tables_dir, "utterances"))
+    return run_totals(spark, _table_path(tables_dir, "utterances"), work, _schema(spark, tables_dir, "utterances"), max_files_per_trigger=None)
 
 
 STREAM_BUCKET_BATCHES_SQL = """

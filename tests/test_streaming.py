@@ -83,3 +83,16 @@ def test_ingest_restart_lands_each_line_once(spark, scratch):
     out = jobs.run_ingest(spark, src, work, schema).collect()
     assert sorted(r.line_no for r in out) == list(range(12))
     assert sum(r.corrupt_line is not None for r in out) == 4
+
+
+def _triggers(work):
+    """Micro-batches that a run has committed."""
+    return len([f for f in os.listdir(os.path.join(work, "checkpoint", "commits")) if f.isdigit()])
+
+
+def test_totals_take_small_files_together(spark, scratch):
+    work = os.path.join(scratch, "work")
+    for k in range(5):
+        _write(os.path.join(scratch, "utterances.parquet"), f"part-{k}.parquet", _utts(list(range(k * 8, k * 8 + 10))))
+    out = jobs.stream_corpus_totals(spark, scratch, work_dir=work).collect()
+    assert sum(r.utterances for r in out) == 42 and _triggers(work) < 5
