@@ -59,7 +59,8 @@ def stream_bucket_batches(spark: SparkSession, tables_dir: str, plan: str = "ove
     """Utterances as a stream → bucket → emit full batches, appended to an output table."""
     edges, sizes = plan_arrays(bucket_plan(spark, tables_dir, plan))
     work = work_dir or new_run_dir(spark, "stream_bucket_batches")
-    return run_bucket_batches(spark, _table_path(tables_dir, "utterances"), edges, sizes, work, lanes, _schema(spark, tables_dir, "utterances"))
+    return run_bucket_batches(spark, _table_path(tables_dir, "utterances"), edges, sizes, work, lanes, _schema(spark, tables_dir, "utterances"),
+                              max_files_per_trigger=None)
 
 
 def run_ingest(spark: SparkSession, source_dir: str, work_dir: str, schema, file_glob: str | None = None,

@@ -96,3 +96,13 @@ def test_totals_take_small_files_together(spark, scratch):
         _write(os.path.join(scratch, "utterances.parquet"), f"part-{k}.parquet", _utts(list(range(k * 8, k * 8 + 10))))
     out = jobs.stream_corpus_totals(spark, scratch, work_dir=work).collect()
     assert sum(r.utterances for r in out) == 42 and _triggers(work) < 5
+
+
+def test_batcher_takes_small_files_together(spark, scratch):
+    work = os.path.join(scratch, "work")
+    for k in range(5):
+        _write(os.path.join(scratch, "utterances.parquet"), f"part-{k}.parquet", _utts(list(range(k * 8, k * 8 + 10)), lambda i: 1.0))
+    _write(scratch, "bucket_plans.parquet", pa.table({"plan": ["p"], "edges": [[2.0]], "batch_sizes": [[3, 2]]}))
+    out = jobs.stream_bucket_batches(spark, scratch, plan="p", work_dir=work).collect()
+    ids = [i for i in range(42) if i % 7]
+    assert {(r.utt_id, r.batch_no) for r in out} == {(i, k // 3) for k, i in enumerate(ids)} and _triggers(work) < 5
