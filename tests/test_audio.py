@@ -184,3 +184,8 @@ def _bounded(made):
 def test_resampled_clips_leave_in_pieces(spark):
     made = _results(audio.resample_audio)
     assert _bounded(made) and all(n == 16000 for batch in made for n in batch["num_frames"].to_pylist())
+
+
+def test_features_leave_in_pieces(spark):
+    made = _results(lambda rows: audio.log_mel_features(rows, normalize=True))
+    assert _bounded(made) and all(n == 128 for batch in made for n in batch["n_mels"].to_pylist())
