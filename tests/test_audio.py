@@ -189,3 +189,9 @@ def test_resampled_clips_leave_in_pieces(spark):
 def test_features_leave_in_pieces(spark):
     made = _results(lambda rows: audio.log_mel_features(rows, normalize=True))
     assert _bounded(made) and all(n == 128 for batch in made for n in batch["n_mels"].to_pylist())
+
+
+
+def test_augmented_features_leave_in_pieces(spark):
+    made = _results(audio.augmented_features)
+    assert _bounded(made) and all(batch["augmented"].null_count == 0 for batch in made)
