@@ -195,3 +195,9 @@ def test_features_leave_in_pieces(spark):
 def test_augmented_features_leave_in_pieces(spark):
     made = _results(audio.augmented_features)
     assert _bounded(made) and all(batch["augmented"].null_count == 0 for batch in made)
+
+
+
+def test_transcoded_clips_leave_in_pieces(spark):
+    made = _results(audio.transcode_audio)
+    assert _bounded(made) and [w for batch in made for w in batch["wav"].to_pylist()] == [_second(i % 7) for i in range(500)]
