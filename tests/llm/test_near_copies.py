@@ -2,9 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clipyard.functions.scoring import levenshtein
+from clipyard.llm import line_dedup
 from clipyard.llm.components import connected_components
 from clipyard.llm.jaccard_join import jaccard_components
 from clipyard.llm.line_dedup import remove_repeated_lines
@@ -112,6 +114,25 @@ def test_near_lines_match_all_pairs(documents, words):
     assert {r.doc_id for r in found if r.removed} == {i for i in want if want[i] != i}
 
 
+def test_lines_are_filed_in_few_bytes_and_meet_at_similar_places():
+    rng = np.random.default_rng(1)
+    lines = rng.integers(1 << 63, size=(3000, 40), dtype=np.uint64)
+    lines[1] = np.where(np.arange(40) % 8 == 3, lines[1], lines[0])  # a near copy
+    lines[2, 20:22] = lines[3, 2:4]  # a pair of words in another place
+    names = np.arange(3000) * 10**15
+    ranks = np.zeros(1 << line_dedup.RANK_BITS, dtype=np.uint8)
+    key, line, before, after = line_dedup._pair_keys(lines.ravel(), np.arange(3001) * 40, ranks, 0.8)
+    assert (before + after == 38).all() and (np.bincount(line) == 17).all()
+    filed = line_dedup._filed(key, names[line], before, after)
+    assert sum(len(pa.compress(x.as_py(), codec="lz4", asbytes=True)) for x in filed["entries"]) < 18 * len(key)
+    assert sorted(line_dedup._entries(filed["entries"].to_pylist())[1].tolist()) == sorted(names[line].tolist())
+    met = set()
+    for i in range(len(filed)):
+        found = line_dedup._meeting(pa.Table.from_batches([filed.slice(i, 1)]), 0.8)
+        met |= set(found["name"].to_pylist()) if found else set()
+    assert met == {names[0], names[1]}
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 12))
