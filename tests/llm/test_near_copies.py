@@ -133,6 +133,35 @@ def test_lines_are_filed_in_few_bytes_and_meet_at_similar_places():
     assert met == {names[0], names[1]}
 
 
+def test_lines_that_quote_one_passage_do_not_meet(documents, words):
+    # made up for the test: lines of 60 usual words, of which every fourth quotes the same ten unusual ones
+    rng = random.Random(8)
+    lines = [[rng.choice(words[:80]) for _ in range(60)] for _ in range(400)]
+    for line in lines[::4]:
+        line[20:30] = words[100:110]
+    lines.append([*lines[0][:50], "changed", *lines[0][51:]])
+    docs = documents([" ".join(x) for x in lines]).select("text", F.xxhash64("text").alias("version"))
+    seen = line_dedup.frequencies(docs)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(x) for x in lines])], ["text"])
+    ((_, _, _, name, hashes, begin),) = line_dedup._lines([batch])
+    key, line, before, after = map(np.concatenate, zip(*line_dedup._line_keys(hashes, begin, seen, 0.8), strict=True))
+    filed, met = line_dedup._filed(key, name[line], before, after), set()
+    for i in range(len(filed)):
+        found = line_dedup._meeting(pa.Table.from_batches([filed.slice(i, 1)]), 0.8)
+        met |= set(found["name"].to_pylist()) if found else set()
+    assert {name[0], name[400]} <= met and len(met) < 40
+
+
+def test_shortest_lines_share_a_key_after_any_edit(words):
+    # an edit in the middle of five words leaves no run of three alone
+    hashes = np.arange(1, 11, dtype=np.uint64) << np.uint64(40)
+    hashes[5:] = hashes[:5]
+    hashes[7] = 77
+    seen = np.zeros(1 << line_dedup.RANK_BITS, np.uint8), np.zeros(1 << line_dedup.RUN_BITS, np.uint8)
+    key, line = map(np.concatenate, zip(*(x[:2] for x in line_dedup._line_keys(hashes, np.array([0, 5, 10]), seen, 0.8)), strict=True))
+    assert set(key[line == 0]) & set(key[line == 1])
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 12))
