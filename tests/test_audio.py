@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from clipyard.functions import dsp
 from clipyard.functions.wav import WavError, encode_pcm16, parse_header, rounded_duration
 from clipyard.operators import audio
+from clipyard.session import AUDIO_ROWS
 from clipyard.sources.audio_files import write_wavs
+from clipyard.tables import read_table
 
 
 def wav_bytes(samples: np.ndarray, rate: int) -> bytes:
@@ -201,3 +203,21 @@ def test_augmented_features_leave_in_pieces(spark):
 def test_transcoded_clips_leave_in_pieces(spark):
     made = _results(audio.transcode_audio)
     assert _bounded(made) and [w for batch in made for w in batch["wav"].to_pylist()] == [_second(i % 7) for i in range(500)]
+
+
+def test_tables_with_audio_are_read_a_few_rows_at_a_time(spark, scratch):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10000)
+    wide.conf.set("spark.sql.shuffle.partitions", 5)
+    wide.range(200).selectExpr("string(id) AS path", "binary(string(id)) AS content").coalesce(1).write.parquet(f"{scratch}/wav_files.parquet")
+    files = read_table(wide, scratch, "wav_files")
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    rows = [r.n for r in files.mapInArrow(count, "n long").collect()]
+    assert sum(rows) == 200 and max(rows) <= AUDIO_ROWS
+    own = files.sparkSession.conf
+    assert int(own.get("spark.sql.parquet.columnarReaderBatchSize")) <= AUDIO_ROWS and own.get("spark.sql.shuffle.partitions") == "5"
+    assert wide.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
