@@ -15,7 +15,7 @@ from clipyard.operators import audio
 from clipyard.operators.inference import transcribe_each
 from clipyard.operators.numbering import numbered, row_numbers
 from clipyard.operators.ordering import assign_shards, shuffle_corpus
-from clipyard.session import checkpoint_dir, new_run_dir, require_mounted
+from clipyard.session import audio_session, checkpoint_dir, new_run_dir, require_mounted
 from clipyard.sources import audio_files, corpus, tarred, versioned
 from clipyard.sources.manifest import write_single_manifest
 from clipyard.tables import landed_utterances, read_table
@@ -102,6 +102,7 @@ def prepare_corpus_keep_errors(spark: SparkSession, tables_dir: str, corpus_name
 
 
 def _utterance_audio(spark, tables_dir, *cols):
+    spark = audio_session(spark)
     rows = landed_utterances(spark, tables_dir, "audio_filepath", *cols)
     return audio_files.attach_audio(rows, read_table(spark, tables_dir, "wav_files"))
 
@@ -179,7 +180,7 @@ def extract_features(spark: SparkSession, tables_dir: str, output_dir: str | Non
     feats = audio.log_mel_features(rows.select("utt_id", "source", "split", "audio_filepath", "duration", "audio"), normalize=True)
     out = output_dir or new_run_dir(spark, "extract_features")
     feats.write.mode("errorifexists").parquet(f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    return audio_session(spark).read.parquet(f"{out}/features")  # features take even more room than audio
 
 
 def tar_corpus(spark: SparkSession, tables_dir: str, num_shards: int = 256, min_duration: float = 0.1,

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from clipyard.functions import dsp
 from clipyard.functions.wav import WavError, encode_pcm16, parse_header, rounded_duration
 from clipyard.operators import audio
+from clipyard.plans.audio_jobs import extract_features
 from clipyard.session import AUDIO_ROWS
 from clipyard.sources.audio_files import write_wavs
 from clipyard.tables import read_table
@@ -206,24 +207,43 @@ def test_transcoded_clips_leave_in_pieces(spark):
     assert _bounded(made) and [w for batch in made for w in batch["wav"].to_pylist()] == [_second(i % 7) for i in range(500)]
 
 
+def _rows_at_once(df):
+    """Rows of each batch that a Python task gets."""
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    return [r.n for r in df.mapInArrow(count, "n long").collect()]
+
+
 def test_tables_with_audio_are_read_a_few_rows_at_a_time(spark, scratch):
     wide = spark.newSession()
     wide.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10000)
     wide.conf.set("spark.sql.shuffle.partitions", 5)
     wide.range(200).selectExpr("string(id) AS path", "binary(string(id)) AS content").coalesce(1).write.parquet(f"{scratch}/wav_files.parquet")
     files = read_table(wide, scratch, "wav_files")
-
-    def count(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
-
-    rows = [r.n for r in files.mapInArrow(count, "n long").collect()]
+    rows = _rows_at_once(files)
     assert sum(rows) == 200 and max(rows) <= AUDIO_ROWS
     own = files.sparkSession.conf
     assert int(own.get("spark.sql.parquet.columnarReaderBatchSize")) <= AUDIO_ROWS and own.get("spark.sql.shuffle.partitions") == "5"
     assert wide.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
 
 
+def test_feature_tables_are_read_a_few_rows_at_a_time(spark, scratch):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10000)
+    # made up for the test: 100 short clips and their manifest
+    clips = [(i, "s", "train", f"/a/{i}.wav", 0.02, wav_bytes(np.full(320, i, np.int16), 16000)) for i in range(100)]
+    rows = wide.createDataFrame(clips, "utt_id long, source string, split string, audio_filepath string, duration double, content binary").coalesce(1)
+    rows.drop("content").write.parquet(f"{scratch}/utterances.parquet")
+    rows.selectExpr("audio_filepath AS path", "bigint(length(content)) AS length", "content").write.parquet(f"{scratch}/wav_files.parquet")
+    feats = extract_features(wide, scratch, f"{scratch}/out")
+    found = _rows_at_once(feats.coalesce(1))
+    assert sum(found) == 100 and max(found) <= AUDIO_ROWS
+    assert int(feats.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= AUDIO_ROWS
+
+
 def test_spectra_of_long_clips_are_held_in_parts():
     clip = np.sin(np.arange(16000 * 120) * 0.2)  # two minutes
     tracemalloc.start()
